@@ -36,12 +36,10 @@ def newest_per_key(
     keys = list(keys)
     order = list(order)
     values = [c for c in (values if values is not None else df.columns) if c not in keys and c not in order]
-    packed = F.struct(*[F.col(_q(c)) for c in order + values]).alias("_newest")
-    kept = df
-    for k in keys:
-        kept = kept.where(F.col(_q(k)).isNotNull())
-    out = kept.groupBy(*[F.col(_q(k)) for k in keys]).agg(F.max(packed).alias("_newest"))
-    return out.select(*[F.col(_q(k)) for k in keys], *[F.col(f"_newest.{_q(c)}").alias(c) for c in order + values])
+    packed = "max(struct(" + ", ".join(_q(c) for c in order + values) + ")) AS _newest"
+    kept = df.where(" AND ".join(f"{_q(k)} IS NOT NULL" for k in keys)) if keys else df
+    out = kept.groupBy(*keys).agg(F.expr(packed))
+    return out.selectExpr(*[_q(k) for k in keys], *[f"_newest.{_q(c)} AS {_q(c)}" for c in order + values])
 
 
 def distinct_records(customers: DataFrame) -> DataFrame:

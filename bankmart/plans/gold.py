@@ -22,6 +22,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bankmart.operators.lineage import cut_lineage
 from bankmart.operators.snapshot import (
     RECORD_ORDER,
     distinct_records,
@@ -47,7 +48,7 @@ from bankmart.sources.records import Feed
 
 
 def _rename(df: DataFrame, mapping: list[tuple[str, str]], extra: tuple[str, ...] = ()) -> DataFrame:
-    return df.select(*[F.col(src).alias(dst) for dst, src in mapping], *extra)
+    return df.selectExpr(*[f"`{src}` AS `{dst}`" for dst, src in mapping], *extra)
 
 
 # --------------------------------------------------------------------------
@@ -124,10 +125,9 @@ def kept_records(feed: Feed) -> DataFrame:
     return distinct_records(kept_documents(feed.customers))
 
 
-def _kept_children(feed: Feed, children: DataFrame) -> DataFrame:
+def _kept_children(children: DataFrame, kept: DataFrame) -> DataFrame:
     """Child rows of kept records, exact copies counted once."""
-    kept_ids = kept_records(feed).select("rec_id")
-    return children.join(kept_ids, "rec_id", "left_semi").dropDuplicates()
+    return children.join(kept.select("rec_id"), "rec_id", "left_semi").dropDuplicates()
 
 
 def _beneficiary_factor(col: str = "beneficiaries") -> F.Column:
@@ -135,21 +135,21 @@ def _beneficiary_factor(col: str = "beneficiaries") -> F.Column:
     return F.greatest(F.lit(1), n).cast("bigint")
 
 
-def record_weights(feed: Feed) -> DataFrame:
+def record_weights(feed: Feed, kept: DataFrame | None = None) -> DataFrame:
     """Per kept record: A (accounts with beneficiaries), T, L, C, each floored at 1."""
-    records = kept_records(feed).select("rec_id", "customer_id", "primary_branch_id")
-    acc = (_kept_children(feed, feed.accounts).groupBy("rec_id")
-           .agg(F.sum(_beneficiary_factor()).alias("n_acc")))
-    txn = _kept_children(feed, feed.transactions).groupBy("rec_id").agg(F.count(F.lit(1)).alias("n_txn"))
-    loan = _kept_children(feed, feed.loans).groupBy("rec_id").agg(F.count(F.lit(1)).alias("n_loan"))
-    card = _kept_children(feed, feed.cards).groupBy("rec_id").agg(F.count(F.lit(1)).alias("n_card"))
+    kept = kept if kept is not None else kept_records(feed)
+    records = kept.select("rec_id", "primary_branch_id")
+    acc = (_kept_children(feed.accounts.select("rec_id", "account_id", "beneficiaries"), kept)
+           .groupBy("rec_id").agg(F.sum(_beneficiary_factor()).alias("n_acc")))
+    counts = []
+    for children, name in ((feed.transactions, "n_txn"), (feed.loans, "n_loan"), (feed.cards, "n_card")):
+        counts.append(_kept_children(children, kept).groupBy("rec_id").agg(F.count(F.lit(1)).alias(name)))
     out = records
-    for part in (acc, txn, loan, card):
+    for part in (acc, *counts):
         out = out.join(part, "rec_id", "left")
     one = F.lit(1).cast("bigint")
     return out.select(
         "rec_id",
-        "customer_id",
         "primary_branch_id",
         F.greatest(one, F.coalesce("n_acc", one)).alias("w_a"),
         F.greatest(one, F.coalesce("n_txn", one)).alias("w_t"),
@@ -159,26 +159,28 @@ def record_weights(feed: Feed) -> DataFrame:
 
 
 def _wide_fact(feed: Feed, children: DataFrame, key: str, weight: F.Column,
-               mapping: list[tuple[str, str]], weights: DataFrame | None = None) -> DataFrame:
-    weights = weights if weights is not None else record_weights(feed)
-    rows = (_kept_children(feed, children).where(F.col(key).isNotNull())
-            .join(weights.drop("customer_id"), "rec_id"))
+               mapping: list[tuple[str, str]], kept: DataFrame | None, weights: DataFrame | None) -> DataFrame:
+    kept = kept if kept is not None else kept_records(feed)
+    weights = weights if weights is not None else record_weights(feed, kept)
+    rows = _kept_children(children, kept).where(F.col(key).isNotNull()).join(weights, "rec_id")
     return _rename(rows.withColumn("_weight", weight), mapping, ("_weight",))
 
 
-def fact_account_balances_wide(feed: Feed, weights: DataFrame | None = None) -> DataFrame:
+def fact_account_balances_wide(feed: Feed, kept: DataFrame | None = None,
+                               weights: DataFrame | None = None) -> DataFrame:
     w = _beneficiary_factor() * F.col("w_t") * F.col("w_l") * F.col("w_c")
-    return _wide_fact(feed, feed.accounts, "account_id", w, FACT_ACCOUNT_COLUMNS, weights)
+    return _wide_fact(feed, feed.accounts, "account_id", w, FACT_ACCOUNT_COLUMNS, kept, weights)
 
 
-def fact_transactions_wide(feed: Feed, weights: DataFrame | None = None) -> DataFrame:
+def fact_transactions_wide(feed: Feed, kept: DataFrame | None = None,
+                           weights: DataFrame | None = None) -> DataFrame:
     w = F.col("w_a") * F.col("w_l") * F.col("w_c")
-    return _wide_fact(feed, feed.transactions, "transaction_id", w, FACT_TRANSACTION_COLUMNS, weights)
+    return _wide_fact(feed, feed.transactions, "transaction_id", w, FACT_TRANSACTION_COLUMNS, kept, weights)
 
 
-def fact_loans_wide(feed: Feed, weights: DataFrame | None = None) -> DataFrame:
+def fact_loans_wide(feed: Feed, kept: DataFrame | None = None, weights: DataFrame | None = None) -> DataFrame:
     w = F.col("w_a") * F.col("w_t") * F.col("w_c")
-    return _wide_fact(feed, feed.loans, "loan_id", w, FACT_LOAN_COLUMNS, weights)
+    return _wide_fact(feed, feed.loans, "loan_id", w, FACT_LOAN_COLUMNS, kept, weights)
 
 
 def dim_branch_wide(feed: Feed) -> DataFrame:
@@ -232,25 +234,30 @@ class Gold:
     def fact_cards(self) -> DataFrame:
         return fact_cards(self.feed)
 
+    @cached_property
+    def kept(self) -> DataFrame:
+        cols = ["rec_id", "src_ts", "src_file", "doc_key", "customer_id", *[src for _, src in DIM_BRANCH_COLUMNS]]
+        return cut_lineage(kept_records(self.feed).select(*cols))
+
     @cached_property
     def weights(self) -> DataFrame:
-        return record_weights(self.feed)
+        return cut_lineage(record_weights(self.feed, self.kept))
 
     @cached_property
     def fact_account_balances_wide(self) -> DataFrame:
-        return fact_account_balances_wide(self.feed, self.weights)
+        return fact_account_balances_wide(self.feed, self.kept, self.weights)
 
     @cached_property
     def fact_transactions_wide(self) -> DataFrame:
-        return fact_transactions_wide(self.feed, self.weights)
+        return fact_transactions_wide(self.feed, self.kept, self.weights)
 
     @cached_property
     def fact_loans_wide(self) -> DataFrame:
-        return fact_loans_wide(self.feed, self.weights)
+        return fact_loans_wide(self.feed, self.kept, self.weights)
 
     @cached_property
     def dim_branch_wide(self) -> DataFrame:
-        return dim_branch_wide(self.feed)
+        return _rename(self.kept.where(F.col("primary_branch_id").isNotNull()), DIM_BRANCH_COLUMNS).distinct()
 
     @cached_property
     def dim_product_wide(self) -> DataFrame:

@@ -19,8 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from bankmart.schema import (
     ACCOUNT_FIELDS,
@@ -46,35 +45,31 @@ class Feed:
     cards: DataFrame
 
 
-def _typed(f: Field) -> Column:
-    return F.col(f.column_path).cast(f.dtype).alias(f.name)
-
-
-def _beneficiary_list(col: str = "beneficiaries") -> Column:
-    """Rename the beneficiary structs of an account to silver names."""
-    return F.transform(
-        F.col(col),
-        lambda b: F.struct(*[b[f.path[0]].cast(f.dtype).alias(f.name) for f in BENEFICIARY_FIELDS]),
-    ).alias("beneficiaries")
+def _typed(f: Field) -> str:
+    return f"CAST({f.column_path} AS {f.dtype}) AS `{f.name}`"
 
 
 def customers_from_records(cr: DataFrame) -> DataFrame:
-    return cr.select(
+    return cr.selectExpr(
         "rec_id",
         "src_ts",
         "src_file",
-        F.col("src_file").alias("doc_key"),
-        F.col("bank").alias("bank_name"),
+        "src_file AS doc_key",
+        "bank AS bank_name",
         *[_typed(f) for f in CUSTOMER_FIELDS],
     )
 
 
 def accounts_from_records(ar: DataFrame) -> DataFrame:
-    return ar.select("rec_id", "customer_id", *[_typed(f) for f in ACCOUNT_FIELDS], _beneficiary_list())
+    ben = ", ".join(f"CAST(b.`{f.path[0]}` AS {f.dtype}) AS `{f.name}`" for f in BENEFICIARY_FIELDS)
+    return ar.selectExpr(
+        "rec_id", "customer_id", *[_typed(f) for f in ACCOUNT_FIELDS],
+        f"transform(beneficiaries, b -> struct({ben})) AS beneficiaries",
+    )
 
 
 def children_from_records(df: DataFrame, fields: tuple[Field, ...]) -> DataFrame:
-    return df.select("rec_id", "customer_id", *[_typed(f) for f in fields])
+    return df.selectExpr("rec_id", "customer_id", *[_typed(f) for f in fields])
 
 
 def feed_from_records(
