@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankmart.plans import reports
+from bankmart.plans import approx, clusters, history, insights, quality, reports
 from bankmart.plans.gold import Gold
-from bankmart.sources.records import read_feed
+from bankmart.session import new_workspace
+from bankmart.sources.records import RECORD_TABLES, read_feed, read_table
 
 
 def gold_of(spark: SparkSession, root: str) -> Gold:
@@ -166,3 +167,146 @@ def top_risk_exposure(spark: SparkSession, root: str) -> DataFrame:
 
 def top_risk_exposure_wide(spark: SparkSession, root: str) -> DataFrame:
     return reports.top_risk_exposure_wide(gold_of(spark, root))
+
+
+# -- customer, compliance, fraud and loan-book reports ------------------------------
+
+def customer_360(spark: SparkSession, root: str) -> DataFrame:
+    return insights.customer_360(gold_of(spark, root))
+
+
+def kyc_refresh_due(spark: SparkSession, root: str) -> DataFrame:
+    return insights.kyc_refresh_due(gold_of(spark, root))
+
+
+def fraud_review_queue(spark: SparkSession, root: str) -> DataFrame:
+    return insights.fraud_review_queue(gold_of(spark, root))
+
+
+def dormant_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return insights.dormant_accounts(gold_of(spark, root))
+
+
+def settlement_lag(spark: SparkSession, root: str) -> DataFrame:
+    return insights.settlement_lag(gold_of(spark, root))
+
+
+def loan_delinquency_buckets(spark: SparkSession, root: str) -> DataFrame:
+    return insights.loan_delinquency_buckets(gold_of(spark, root))
+
+
+def dim_date(spark: SparkSession, root: str) -> DataFrame:
+    return insights.dim_date(gold_of(spark, root))
+
+
+def filter_gold_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return insights.filter_gold_kpis(gold_of(spark, root))
+
+
+def aum_by_region(spark: SparkSession, root: str) -> DataFrame:
+    return insights.aum_by_region(gold_of(spark, root))
+
+
+def npl_ratio(spark: SparkSession, root: str) -> DataFrame:
+    return insights.npl_ratio(gold_of(spark, root))
+
+
+def income_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return insights.income_histogram(gold_of(spark, root))
+
+
+def category_mix(spark: SparkSession, root: str) -> DataFrame:
+    return insights.category_mix(gold_of(spark, root))
+
+
+def rate_vs_amount(spark: SparkSession, root: str) -> DataFrame:
+    return insights.rate_vs_amount(gold_of(spark, root))
+
+
+def failed_txn_trend(spark: SparkSession, root: str) -> DataFrame:
+    return insights.failed_txn_trend(gold_of(spark, root))
+
+
+def aml_exposure(spark: SparkSession, root: str) -> DataFrame:
+    return insights.aml_exposure(gold_of(spark, root))
+
+
+def credit_risk_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return insights.credit_risk_matrix(gold_of(spark, root))
+
+
+def summary_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return insights.summary_reconciliation(gold_of(spark, root))
+
+
+def beneficiary_share_check(spark: SparkSession, root: str) -> DataFrame:
+    return insights.beneficiary_share_check(gold_of(spark, root))
+
+
+def card_over_limit(spark: SparkSession, root: str) -> DataFrame:
+    return insights.card_over_limit(gold_of(spark, root))
+
+
+# -- approximate figures and identity clusters -------------------------------------
+
+def approx_customers_by_branch(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_customers_by_branch(gold_of(spark, root))
+
+
+def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_amount_quantiles(gold_of(spark, root))
+
+
+def approx_top_merchants(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_top_merchants(gold_of(spark, root))
+
+
+def shared_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return clusters.shared_identity_clusters(gold_of(spark, root))
+
+
+# -- histories -----------------------------------------------------------------
+
+def customer_history(spark: SparkSession, root: str) -> DataFrame:
+    """Versioned customer attributes, merged into a history kept in the shared folder."""
+    feed = read_feed(spark, root)
+    return history.merge_customer_history(spark, new_workspace(spark, "customer-history"),
+                                          history.customer_tracked_records(feed))
+
+
+def branch_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.branch_history(read_feed(spark, root))
+
+
+# -- data quality ----------------------------------------------------------------
+
+def _record_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {t: read_table(spark, root, t) for t in RECORD_TABLES}
+
+
+def row_counts(spark: SparkSession, root: str) -> DataFrame:
+    gold = gold_of(spark, root)
+    tables = _record_tables(spark, root)
+    tables.update({
+        "dim_customer": gold.dim_customer, "dim_branch": gold.dim_branch, "dim_product": gold.dim_product,
+        "fact_account_balances": gold.fact_account_balances, "fact_transactions": gold.fact_transactions,
+        "fact_loans": gold.fact_loans,
+    })
+    return quality.row_counts(tables)
+
+
+def null_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.null_keys(_record_tables(spark, root), quality.RECORD_KEYS)
+
+
+def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_keys(read_table(spark, root, "customer_records"))
+
+
+def orphan_rows(spark: SparkSession, root: str) -> DataFrame:
+    return quality.orphan_rows(gold_of(spark, root))
+
+
+def smoke_views(spark: SparkSession, root: str) -> DataFrame:
+    gold = gold_of(spark, root)
+    return quality.smoke_views({name: view(gold) for name, view in quality.REPORT_VIEWS.items()})

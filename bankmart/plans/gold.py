@@ -218,6 +218,10 @@ class Gold:
     def dim_product(self) -> DataFrame:
         return dim_product(self.feed)
 
+    @cached_property
+    def current_accounts(self) -> DataFrame:
+        return current_accounts(self.feed)
+
     @cached_property
     def fact_account_balances(self) -> DataFrame:
         return fact_account_balances(self.feed)

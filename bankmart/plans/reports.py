@@ -31,14 +31,15 @@ def _wdec(weighted: bool) -> Column:
 # V1 bank summary
 # --------------------------------------------------------------------------
 
-def kpi_summary(gold: Gold) -> DataFrame:
+def kpi_summary(gold: Gold, customers: DataFrame | None = None) -> DataFrame:
     """One row: counts, balances, volumes, exposure, average score, flags.
 
-    Only facts of current customers count.  Each fact is aggregated per
-    customer first (map-side partial aggregation), then joined to the
-    customer dimension, which is already partitioned by customer.
+    Only facts of current customers count (or of ``customers``, a subset of
+    the customer dimension).  Each fact is aggregated per customer first
+    (map-side partial aggregation), then joined to the customer dimension,
+    which is already partitioned by customer.
     """
-    dim = gold.dim_customer.select("customer_id", "credit_score")
+    dim = (customers if customers is not None else gold.dim_customer).select("customer_id", "credit_score")
     acc = gold.fact_account_balances.groupBy("customer_id").agg(
         F.count("account_id").alias("n_acc"),
         F.sum("current_balance").alias("s_bal"),
