@@ -55,65 +55,104 @@ def _rename(df: DataFrame, mapping: list[tuple[str, str]], extra: tuple[str, ...
 # Entity grain
 # --------------------------------------------------------------------------
 
+def _with_parent(children: DataFrame, feed: Feed, extra: tuple[str, ...] = ("primary_branch_id",)) -> DataFrame:
+    """Attach the parent record's time, file and branch to child rows."""
+    return children.join(parent_lineage(feed.customers, extra), "rec_id")
+
+
+_CHILD_TABLES = {
+    "accounts": ("account_id", ACCOUNT_FIELDS, ("beneficiaries",)),
+    "transactions": ("transaction_id", TRANSACTION_FIELDS, ()),
+    "loans": ("loan_id", LOAN_FIELDS, ()),
+    "cards": ("card_id", CARD_FIELDS, ()),
+}
+
+
+def candidates(feed: Feed, table: str) -> tuple[DataFrame, list[str], list[str]]:
+    """Rows competing for a current-table key: (rows, key columns, value columns).
+
+    Rows carry the record order columns.  The current table is the newest row
+    per key (:func:`newest_per_key`), whether computed at once or merged batch
+    by batch, since the newest of a union is the newest of the parts' newest.
+    """
+    if table == "customers":
+        values = ["doc_key", "bank_name"] + [f.name for f in CUSTOMER_FIELDS if f.name != "customer_id"]
+        return feed.customers.select("customer_id", *RECORD_ORDER, *values), ["customer_id"], values
+    if table == "branches":
+        cols = [src for _, src in DIM_BRANCH_COLUMNS]
+        return feed.customers.select(*RECORD_ORDER, *cols), ["primary_branch_id"], cols[1:]
+    if table == "products":
+        cols = [src for _, src in DIM_PRODUCT_COLUMNS]
+        rows = _with_parent(feed.accounts.select("rec_id", *cols), feed, ())
+        return rows, ["product_id"], cols[1:]
+    key, fields, extra = _CHILD_TABLES[table]
+    names = [f.name for f in fields if f.name != key] + list(extra)
+    children = getattr(feed, table)
+    rows = _with_parent(children.select("rec_id", key, "customer_id", *names), feed)
+    return rows, [key], ["customer_id", "primary_branch_id"] + names
+
+
+def current(feed: Feed, table: str) -> DataFrame:
+    """Newest candidate per key, with the record order columns."""
+    rows, keys, values = candidates(feed, table)
+    return newest_per_key(rows, keys, RECORD_ORDER, values)
+
+
+# Published gold tables: the current table each is built from and its columns.
+GOLD_FROM_CURRENT = {
+    "dim_customer": ("customers", DIM_CUSTOMER_COLUMNS),
+    "dim_branch": ("branches", DIM_BRANCH_COLUMNS),
+    "dim_product": ("products", DIM_PRODUCT_COLUMNS),
+    "fact_account_balances": ("accounts", FACT_ACCOUNT_COLUMNS),
+    "fact_transactions": ("transactions", FACT_TRANSACTION_COLUMNS),
+    "fact_loans": ("loans", FACT_LOAN_COLUMNS),
+    "fact_cards": ("cards", FACT_CARD_COLUMNS),
+}
+
+
+def publish(name: str, current_rows: DataFrame) -> DataFrame:
+    """Gold table ``name`` from its current rows."""
+    return _rename(current_rows, GOLD_FROM_CURRENT[name][1])
+
+
 def current_customers(feed: Feed) -> DataFrame:
     """Newest record per non-NULL customer_id, all silver columns plus lineage."""
-    values = ["doc_key", "bank_name"] + [f.name for f in CUSTOMER_FIELDS if f.name != "customer_id"]
-    return newest_per_key(feed.customers, ["customer_id"], RECORD_ORDER, values)
+    return current(feed, "customers")
 
 
 def dim_customer(feed: Feed) -> DataFrame:
-    return _rename(current_customers(feed), DIM_CUSTOMER_COLUMNS)
+    return publish("dim_customer", current(feed, "customers"))
 
 
 def dim_branch(feed: Feed) -> DataFrame:
     """One row per branch_id with the attributes of its newest delivery."""
-    branch_cols = [src for _, src in DIM_BRANCH_COLUMNS]
-    rows = feed.customers.select(*RECORD_ORDER, *branch_cols)
-    newest = newest_per_key(rows, ["primary_branch_id"], RECORD_ORDER, branch_cols)
-    return _rename(newest, DIM_BRANCH_COLUMNS)
-
-
-def _with_parent(children: DataFrame, feed: Feed, extra: tuple[str, ...] = ("primary_branch_id",)) -> DataFrame:
-    """Attach the parent record's time, file and branch to child rows."""
-    return children.join(parent_lineage(feed.customers, extra), "rec_id")
+    return publish("dim_branch", current(feed, "branches"))
 
 
 def dim_product(feed: Feed) -> DataFrame:
     """One row per product_id with name, type and category of its newest delivery."""
-    cols = [src for _, src in DIM_PRODUCT_COLUMNS]
-    rows = _with_parent(feed.accounts.select("rec_id", *cols), feed, ())
-    newest = newest_per_key(rows, ["product_id"], RECORD_ORDER, cols[1:])
-    return _rename(newest, DIM_PRODUCT_COLUMNS)
-
-
-def _current_children(feed: Feed, children: DataFrame, key: str, names: list[str]) -> DataFrame:
-    rows = _with_parent(children.select("rec_id", key, "customer_id", *names), feed)
-    return newest_per_key(rows, [key], RECORD_ORDER, ["customer_id", "primary_branch_id"] + names)
+    return publish("dim_product", current(feed, "products"))
 
 
 def current_accounts(feed: Feed) -> DataFrame:
     """Newest row per account_id, silver names, with lineage and beneficiaries."""
-    return _current_children(feed, feed.accounts, "account_id",
-                             [f.name for f in ACCOUNT_FIELDS if f.name != "account_id"] + ["beneficiaries"])
+    return current(feed, "accounts")
 
 
 def fact_account_balances(feed: Feed) -> DataFrame:
-    return _rename(current_accounts(feed), FACT_ACCOUNT_COLUMNS)
+    return publish("fact_account_balances", current(feed, "accounts"))
 
 
 def fact_transactions(feed: Feed) -> DataFrame:
-    names = [f.name for f in TRANSACTION_FIELDS if f.name != "transaction_id"]
-    return _rename(_current_children(feed, feed.transactions, "transaction_id", names), FACT_TRANSACTION_COLUMNS)
+    return publish("fact_transactions", current(feed, "transactions"))
 
 
 def fact_loans(feed: Feed) -> DataFrame:
-    names = [f.name for f in LOAN_FIELDS if f.name != "loan_id"]
-    return _rename(_current_children(feed, feed.loans, "loan_id", names), FACT_LOAN_COLUMNS)
+    return publish("fact_loans", current(feed, "loans"))
 
 
 def fact_cards(feed: Feed) -> DataFrame:
-    names = [f.name for f in CARD_FIELDS if f.name != "card_id"]
-    return _rename(_current_children(feed, feed.cards, "card_id", names), FACT_CARD_COLUMNS)
+    return publish("fact_cards", current(feed, "cards"))
 
 
 # --------------------------------------------------------------------------
