@@ -7,7 +7,7 @@ not speed: windows rank every row and the as-written weights use correlated
 subqueries.
 """
 
-from bankmart.schema import ACCOUNT_FIELDS, LOAN_FIELDS, TRANSACTION_FIELDS, Field
+from bankmart.schema import ACCOUNT_FIELDS, CARD_FIELDS, LOAN_FIELDS, TRANSACTION_FIELDS, Field
 
 
 def _tiebreak(alias: str, fields: tuple[Field, ...], key: str, extra: str = "") -> str:
@@ -79,7 +79,8 @@ fact_loans AS (
 fact_cards AS (
   SELECT card_id, c.customer_id, p_branch AS branch_id, credit_limit, current_balance
   FROM card_records c JOIN par USING (rec_id) WHERE card_id IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY card_id ORDER BY src_ts DESC, src_file DESC, rec_id DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY card_id ORDER BY """ + NEWEST + ", "
+    + _tiebreak("c", CARD_FIELDS, "card_id") + """) = 1
 )
 """)
 
