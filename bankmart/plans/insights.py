@@ -3,7 +3,8 @@
 Like the views in :mod:`bankmart.plans.reports`, each function is a single
 lazy plan over the gold tables.  Facts are aggregated to the customer or
 branch before any join, stacked category columns are counted in one pass, and
-grand totals come from a ``rollup`` or a join on a small per-dimension total,
+grand totals come from a ``rollup``, a scalar subquery or a join on a small
+per-dimension total,
 never from a single-partition window.
 """
 
@@ -108,17 +109,11 @@ def loan_delinquency_buckets(gold: Gold) -> DataFrame:
     m = F.col("missed_payments")
     bucket = (F.when(m.isNull(), "unknown").when(m == 0, "0").when(m.between(1, 2), "1-2")
               .when(m.between(3, 5), "3-5").when(m >= 6, "6+").otherwise("unknown"))
-    per = gold.fact_loans.groupBy(bucket.alias("bucket")).agg(
+    loans = gold.fact_loans
+    per = loans.groupBy(bucket.alias("bucket")).agg(
         F.count(F.lit(1)).alias("loans"), F.sum("outstanding_balance").alias("outstanding"))
-    total = gold.fact_loans.agg(F.sum("outstanding_balance").alias("_total"))
-    return _with_total(per, total).select(
-        "bucket", "loans", "outstanding", (F.col("outstanding") / F.col("_total")).alias("share"))
-
-
-def _with_total(per: DataFrame, total: DataFrame) -> DataFrame:
-    """Attach a one-row total to every row through an equi-join on a constant key."""
-    return (per.withColumn("_k", F.lit(1))
-            .join(F.broadcast(total.withColumn("_k", F.lit(1))), "_k").drop("_k"))
+    total = loans.agg(F.sum("outstanding_balance")).scalar()
+    return per.select("bucket", "loans", "outstanding", (F.col("outstanding") / total).alias("share"))
 
 
 # -- calendar ---------------------------------------------------------------------

@@ -64,19 +64,26 @@ def duplicate_keys(customer_records: DataFrame) -> DataFrame:
 
 
 def orphan_rows(gold: Gold) -> DataFrame:
-    """Fact rows whose customer or branch is missing from its dimension (NULL included)."""
+    """Fact rows whose customer or branch is missing from its dimension (NULL included).
+
+    Each fact is read once: its keys are left-joined to both dimensions'
+    keys and both orphan counts come from one aggregation.
+    """
     facts = {
         "fact_account_balances": gold.fact_account_balances,
         "fact_transactions": gold.fact_transactions,
         "fact_loans": gold.fact_loans,
     }
-    dims = {"dim_customer": (gold.dim_customer, "customer_id"), "dim_branch": (gold.dim_branch, "branch_id")}
+    customers = gold.dim_customer.select("customer_id", F.lit(True).alias("_has_customer"))
+    branches = gold.dim_branch.select("branch_id", F.lit(True).alias("_has_branch"))
     parts = []
     for fname, fact in facts.items():
-        for dname, (dim, key) in dims.items():
-            missing = fact.select(key).join(dim.select(key), key, "left_anti")
-            parts.append(missing.agg(F.count(F.lit(1)).alias("orphans"))
-                         .select(F.lit(fname).alias("fact_table"), F.lit(dname).alias("dim_table"), "orphans"))
+        flagged = (fact.select("customer_id", "branch_id")
+                   .join(customers, "customer_id", "left").join(branches, "branch_id", "left"))
+        counts = flagged.agg(F.count(F.when(F.col("_has_customer").isNull(), 1)).alias("c"),
+                             F.count(F.when(F.col("_has_branch").isNull(), 1)).alias("b"))
+        parts.append(counts.selectExpr(f"'{fname}' AS fact_table",
+                                       "stack(2, 'dim_customer', c, 'dim_branch', b) AS (dim_table, orphans)"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

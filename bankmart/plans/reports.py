@@ -257,50 +257,50 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
 
 
 def _branch_performance(dim_rows: DataFrame, accounts: DataFrame, loans: DataFrame, cross: bool) -> DataFrame:
-    """Branch groups with their accounts and loans.
+    """Branch groups with their accounts and loans, each fact read once.
 
     ``dim_rows`` may hold a branch more than once (as-written dimension); each
-    row contributes the branch's facts again.  With ``cross`` the accounts of
-    a branch are further multiplied by its loan weight and vice versa, as the
-    as-written account-by-loan join does.
+    row contributes the branch's facts again (multiplicity ``m``).  With
+    ``cross`` the accounts of a branch are further multiplied by its summed
+    loan weight and vice versa, as the as-written account-by-loan join does.
+    Every fact row is joined to its branch's groups (a small table) and the
+    groups are aggregated in one pass per fact; distinct counts are taken in
+    the same aggregation.
     """
     acc = accounts.where(F.col("branch_id").isNotNull())
     lo = loans.where(F.col("branch_id").isNotNull())
     wa = _weight_of(acc).cast("double")
     wl = _weight_of(lo).cast("double")
-    acc_b = acc.groupBy("branch_id").agg(
-        F.sum(wa).alias("wA"),
-        F.sum(F.col("current_balance") * wa).alias("sA_bal"),
-        F.sum(F.when(F.col("current_balance").isNotNull(), wa)).alias("cA_bal"),
-        F.sum(F.col("interest_earned_ytd") * wa).alias("sA_int"),
-    )
-    loan_b = lo.groupBy("branch_id").agg(
-        F.sum(wl).alias("wL"),
-        F.sum(F.col("outstanding_balance") * wl).alias("sL_out"),
-    )
-    mult = dim_rows.groupBy(*GROUP, "branch_id").agg(F.count(F.lit(1)).cast("double").alias("m"))
-    per = mult.join(acc_b, "branch_id", "left").join(loan_b, "branch_id", "left")
+    groups = dim_rows.groupBy(*GROUP, "branch_id").agg(F.count(F.lit(1)).cast("double").alias("m"))
     if cross:
-        per = (per.withColumn("fA", F.col("m") * F.greatest(F.lit(1.0), F.coalesce("wL", F.lit(1.0))))
-                  .withColumn("fL", F.col("m") * F.greatest(F.lit(1.0), F.coalesce("wA", F.lit(1.0)))))
+        acc_w = acc.groupBy("branch_id").agg(F.sum(wa).alias("wA"))
+        loan_w = lo.groupBy("branch_id").agg(F.sum(wl).alias("wL"))
+        one = F.lit(1.0)
+        groups = (groups.join(acc_w, "branch_id", "left").join(loan_w, "branch_id", "left")
+                  .select(*GROUP, "branch_id",
+                          (F.col("m") * F.greatest(one, F.coalesce("wL", one))).alias("fA"),
+                          (F.col("m") * F.greatest(one, F.coalesce("wA", one))).alias("fL")))
     else:
-        per = per.withColumn("fA", F.col("m")).withColumn("fL", F.col("m"))
-    sums = per.groupBy(*GROUP).agg(
-        F.sum(F.col("sA_bal") * F.col("fA")).alias("total_deposits"),
-        (F.sum(F.col("sA_bal") * F.col("fA")) / F.sum(F.col("cA_bal") * F.col("fA"))).alias("avg_account_balance"),
-        F.sum(F.col("sA_int") * F.col("fA")).alias("total_interest_ytd"),
-        F.sum(F.col("sL_out") * F.col("fL")).alias("total_loan_outstanding"),
+        groups = groups.select(*GROUP, "branch_id", F.col("m").alias("fA"), F.col("m").alias("fL"))
+    fa = (acc.select("branch_id", "customer_id", "account_id", "current_balance", "interest_earned_ytd",
+                     wa.alias("w"))
+          .join(groups.drop("fL"), "branch_id").withColumn("f", F.col("w") * F.col("fA")))
+    acc_g = fa.groupBy(*GROUP).agg(
+        F.count_distinct("customer_id").alias("customer_count"),
+        F.count_distinct("account_id").alias("account_count"),
+        F.sum(F.col("current_balance") * F.col("f")).alias("total_deposits"),
+        (F.sum(F.col("current_balance") * F.col("f"))
+         / F.sum(F.when(F.col("current_balance").isNotNull(), F.col("f")))).alias("avg_account_balance"),
+        F.sum(F.col("interest_earned_ytd") * F.col("f")).alias("total_interest_ytd"),
     )
-    branch_groups = dim_rows.select(*GROUP, "branch_id").distinct()
-
-    def distinct_per_group(df: DataFrame, col: str, alias: str) -> DataFrame:
-        pairs = df.where(F.col(col).isNotNull()).select("branch_id", col).distinct()
-        return branch_groups.join(pairs, "branch_id").groupBy(*GROUP).agg(F.count_distinct(col).alias(alias))
-
-    out = sums
-    for df, col, alias in ((acc, "customer_id", "customer_count"), (acc, "account_id", "account_count"),
-                           (lo, "loan_id", "loan_count")):
-        out = _null_safe_join(out, distinct_per_group(df, col, alias), GROUP, "left")
+    fl = (lo.select("branch_id", "loan_id", "outstanding_balance", wl.alias("w"))
+          .join(groups.drop("fA"), "branch_id").withColumn("f", F.col("w") * F.col("fL")))
+    loan_g = fl.groupBy(*GROUP).agg(
+        F.count_distinct("loan_id").alias("loan_count"),
+        F.sum(F.col("outstanding_balance") * F.col("f")).alias("total_loan_outstanding"),
+    )
+    out = _null_safe_join(dim_rows.select(*GROUP).distinct(), acc_g, GROUP, "left")
+    out = _null_safe_join(out, loan_g, GROUP, "left")
     zero = F.lit(0).cast("bigint")
     return out.select(
         *GROUP,
