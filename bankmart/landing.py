@@ -103,8 +103,25 @@ def type_violations(bronze: DataFrame, fields: list[str] = TYPE_CHECKED) -> Data
 
 # -- full and counted refreshes ----------------------------------------------------
 
+def materialize(df: DataFrame, path: str, cluster_by: list[str] | None = None) -> DataFrame:
+    """Store a derived table as a full refresh and return it read back.
+
+    ``cluster_by`` sorts rows within each output file so Parquet min/max
+    statistics let later scans skip row groups on those columns.
+    """
+    out = df.sortWithinPartitions(*cluster_by) if cluster_by else df
+    out.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
 GOLD_TABLES = ["dim_customer", "dim_branch", "dim_product", "fact_account_balances", "fact_transactions",
                "fact_loans"]
+# Columns the reports filter and join on most, used to order rows within gold files.
+GOLD_CLUSTER_BY = {
+    "fact_transactions": ["transaction_date", "customer_id"],
+    "fact_account_balances": ["branch_id", "customer_id"],
+    "fact_loans": ["customer_id"],
+    "dim_customer": ["customer_id"],
+}
 
 
 def full_refresh(spark: SparkSession, stage: str, work: str, refreshed_at: dt.datetime | None = None) -> DataFrame:
@@ -120,7 +137,7 @@ def full_refresh(spark: SparkSession, stage: str, work: str, refreshed_at: dt.da
     bronze = store.bronze(spark)
     for name, df in build_silver(bronze).tables().items():
         written[name] = f"{work}/silver/{name}"
-        df.write.mode("overwrite").parquet(written[name])
+        materialize(df, written[name])
     silver_tables = {n: spark.read.parquet(written[n]) for n in written if n.startswith("silver_")}
     gold = Gold(feed_from_silver(Silver(
         customers=silver_tables["silver_customers"], accounts=silver_tables["silver_accounts"],
@@ -128,7 +145,7 @@ def full_refresh(spark: SparkSession, stage: str, work: str, refreshed_at: dt.da
         cards=silver_tables["silver_cards"], beneficiaries=silver_tables["silver_beneficiaries"])))
     for name in GOLD_TABLES:
         written[name] = f"{work}/gold/{name}"
-        getattr(gold, name).write.mode("overwrite").parquet(written[name])
+        materialize(getattr(gold, name), written[name], GOLD_CLUSTER_BY.get(name))
     register_views(spark, {n: spark.read.parquet(written[n]) for n in GOLD_TABLES})
     counts = quality.row_counts({n: spark.read.parquet(p) for n, p in written.items()})
     log = counts.select("table_name", F.lit(refreshed_at).cast("timestamp_ntz").alias("refreshed_at"),

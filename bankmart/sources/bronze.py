@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankmart.operators.sequence import prefix_offsets
-from bankmart.sources.documents import split_documents
+from bankmart.sources.documents import JsonFormat, split_documents
 from bankmart.sources.stage import list_stage, loadable_files
 
 JSON_VERSION = "1.0"
@@ -56,8 +56,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 class BronzeStore:
-    def __init__(self, root: str):
+    def __init__(self, root: str, fmt: JsonFormat = JsonFormat()):
         self.root = root.rstrip("/")
+        self.fmt = fmt
 
     # -- tables ----------------------------------------------------------------
 
@@ -91,7 +92,7 @@ class BronzeStore:
 
     def reload(self, spark: SparkSession, stage: str, load_ts: dt.datetime | None = None) -> DataFrame:
         """Forget every earlier load and load the whole stage into a fresh generation."""
-        fresh = BronzeStore(f"{self.root}/reload-{uuid.uuid4().hex[:12]}")
+        fresh = BronzeStore(f"{self.root}/reload-{uuid.uuid4().hex[:12]}", self.fmt)
         fresh.ingest(spark, stage, load_ts)
         self.root = fresh.root
         return self.bronze(spark)
@@ -105,7 +106,7 @@ class BronzeStore:
         """
         load_ts = load_ts or now_utc()
         work = f"{self.root}/_work/{label}"
-        split_documents(contents).write.mode("overwrite").parquet(f"{work}/docs")
+        split_documents(contents, self.fmt).write.mode("overwrite").parquet(f"{work}/docs")
         docs = spark.read.parquet(f"{work}/docs")
 
         base = self._next_id(spark, label)

@@ -16,10 +16,12 @@ Verdicts, first that applies: ``not_utf8`` (one row per file, no position),
 
 from __future__ import annotations
 
+import gzip
 import json
 import re
 import sys
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -38,6 +40,20 @@ DOC_SCHEMA = (
 _WS = re.compile(r"[ \t\n\r]*")
 
 
+@dataclass(frozen=True)
+class JsonFormat:
+    """Parse policy for landed JSON files.
+
+    ``strip_outer_array`` makes each element of a top-level array its own
+    document (positions count elements); ``compression`` is ``"none"`` or
+    ``"auto"`` (gzip detected from its magic bytes).  Duplicate keys, leading
+    zeros, NaN and invalid UTF-8 are always refused.
+    """
+
+    strip_outer_array: bool = False
+    compression: str = "none"
+
+
 class _Rejected(ValueError):
     pass
 
@@ -55,7 +71,7 @@ def _constant(name: str) -> float:
     raise _Rejected(f"non-standard constant {name}")
 
 
-def split_text(text: str) -> Iterator[tuple[int, str | None, str | None, int | None]]:
+def split_text(text: str, strip_outer_array: bool = False) -> Iterator[tuple[int, str | None, str | None, int | None]]:
     """Yield (position, document text, reason, record_count) for each top-level value."""
     decoder = json.JSONDecoder(object_pairs_hook=_pairs, parse_constant=_constant)
     i, n, pos = 0, len(text), 0
@@ -68,36 +84,51 @@ def split_text(text: str) -> Iterator[tuple[int, str | None, str | None, int | N
         except (ValueError, RecursionError):
             yield pos, None, "parse", None
             return
-        if not isinstance(value, dict):
-            yield pos, None, "not_object", None
-        elif not isinstance(value.get("customers"), list):
-            yield pos, None, "no_customers", None
-        else:
-            yield pos, text[i:end], None, len(value["customers"])
+        if strip_outer_array and isinstance(value, list):
+            for element in value:
+                yield (pos, *_verdict(element, json.dumps(element, ensure_ascii=False)))
+                pos += 1
+            i = end
+            continue
+        yield (pos, *_verdict(value, text[i:end]))
         i, pos = end, pos + 1
 
 
-def _split_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        rows = []
-        for path, mtime, md5, content in zip(pdf["path"], pdf["modified_at"], pdf["md5"], pdf["content"]):
-            try:
-                text = bytes(content).decode("utf-8")
-            except UnicodeDecodeError:
-                rows.append((path, mtime, md5, None, None, "not_utf8", None))
-                continue
-            for pos, doc, reason, count in split_text(text):
-                rows.append((path, mtime, md5, pos, doc, reason, count))
-        yield pd.DataFrame(rows, columns=["path", "modified_at", "md5", "doc_pos", "doc", "reason", "record_count"])
-
-
-def split_documents(files: DataFrame) -> DataFrame:
+def _verdict(value: object, text: str) -> tuple[str | None, str | None, int | None]:
+    if not isinstance(value, dict):
+        return None, "not_object", None
+    if not isinstance(value.get("customers"), list):
+        return None, "no_customers", None
+    return text, None, len(value["customers"])
+
+
+def _splitter(fmt: JsonFormat):
+    def split_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            rows = []
+            for path, mtime, md5, content in zip(pdf["path"], pdf["modified_at"], pdf["md5"], pdf["content"]):
+                raw = bytes(content)
+                if fmt.compression == "auto" and raw[:2] == b"\x1f\x8b":
+                    raw = gzip.decompress(raw)
+                try:
+                    text = raw.decode("utf-8")
+                except UnicodeDecodeError:
+                    rows.append((path, mtime, md5, None, None, "not_utf8", None))
+                    continue
+                for pos, doc, reason, count in split_text(text, fmt.strip_outer_array):
+                    rows.append((path, mtime, md5, pos, doc, reason, count))
+            yield pd.DataFrame(rows, columns=["path", "modified_at", "md5", "doc_pos", "doc", "reason",
+                                              "record_count"])
+    return split_batches
+
+
+def split_documents(files: DataFrame, fmt: JsonFormat = JsonFormat()) -> DataFrame:
     """Documents and refusals of files with columns path, modified_at, md5, content.
 
     Accepted documents get ``json_data`` (variant); a text Spark cannot parse
     as strict JSON is refused with reason ``parse``.
     """
-    docs = files.select("path", "modified_at", "md5", "content").mapInPandas(_split_batches, DOC_SCHEMA)
+    docs = files.select("path", "modified_at", "md5", "content").mapInPandas(_splitter(fmt), DOC_SCHEMA)
     parsed = docs.withColumn("json_data", F.when(F.col("reason").isNull(), F.try_parse_json("doc")))
     reason = F.when(F.col("reason").isNull() & F.col("json_data").isNull(), F.lit("parse")).otherwise(F.col("reason"))
     return parsed.withColumn("reason", reason).drop("doc")

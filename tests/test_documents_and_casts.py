@@ -68,3 +68,33 @@ def test_fail_policy_raises(spark):
 def test_whole_number_sql_on_nested_paths(spark):
     df = spark.createDataFrame([('{"a": {"b c": 2.5}}',)], "j string").withColumn("v", F.parse_json("j"))
     assert df.selectExpr(whole_number_sql("""variant_get(v, '$["a"]["b c"]', 'variant')""")).first()[0] == 3
+
+
+def test_outer_array_policy():
+    text = '[{"customers": []}, {"customers": [1]}, 3] {"customers": []}'
+    got = [(p, r, n) for p, _, r, n in split_text(text, strip_outer_array=True)]
+    assert got == [(0, None, 0), (1, None, 1), (2, "not_object", None), (3, None, 0)]
+
+
+def test_gzip_files_with_auto_compression(spark):
+    import gzip
+
+    from bankmart.sources.documents import JsonFormat, split_documents
+
+    # Made-up file content.
+    body = gzip.compress(b'{"customers": [{"customer_id": "C1"}]}')
+    files = spark.createDataFrame([("a.json.gz", None, "m", body)],
+                                  "path string, modified_at timestamp_ntz, md5 string, content binary")
+    rows = split_documents(files, JsonFormat(compression="auto")).collect()
+    assert [(r.doc_pos, r.reason, r.record_count) for r in rows] == [(0, None, 1)]
+    plain = split_documents(files).collect()
+    assert [r.reason for r in plain] == ["not_utf8"]
+
+
+def test_get_int_sql_function(spark):
+    from bankmart.functions.casts import register_sql_functions
+
+    register_sql_functions(spark)
+    got = spark.sql("SELECT get_int(parse_json('41.5')), get_int(parse_json('\"41\"')), "
+                    "get_int(parse_json('true'))").first()
+    assert tuple(got) == (42, 41, None)
