@@ -20,6 +20,7 @@ from bankmart.plans.silver import Silver, build_silver, customer_elements, feed_
 from bankmart.schema import CUSTOMER_FIELDS
 from bankmart.sources import stage as stage_source
 from bankmart.sources.bronze import BronzeStore, now_utc
+from bankmart.sources.stage import ntz_literal
 
 BRONZE_OUT = ["id", "index_record_ts", "json_data", "record_count", "json_version", "_stg_file_name",
               "_stg_file_load_ts", "_stg_file_md5", "_copy_data_ts", "_doc_pos"]
@@ -148,11 +149,11 @@ def full_refresh(spark: SparkSession, stage: str, work: str, refreshed_at: dt.da
         materialize(getattr(gold, name), written[name], GOLD_CLUSTER_BY.get(name))
     register_views(spark, {n: spark.read.parquet(written[n]) for n in GOLD_TABLES})
     counts = quality.row_counts({n: spark.read.parquet(p) for n, p in written.items()})
-    log = counts.select("table_name", F.lit(refreshed_at).cast("timestamp_ntz").alias("refreshed_at"),
+    log = counts.select("table_name", ntz_literal(refreshed_at).alias("refreshed_at"),
                         F.col("rows").alias("rows_written"))
     log.write.mode("append").parquet(f"{work}/refresh_log")
     return spark.read.parquet(f"{work}/refresh_log").where(
-        F.col("refreshed_at") == F.lit(refreshed_at).cast("timestamp_ntz")).select(
+        F.col("refreshed_at") == ntz_literal(refreshed_at)).select(
         "table_name", F.col("rows_written").alias("rows"))
 
 

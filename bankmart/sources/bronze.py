@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from bankmart.operators.sequence import prefix_offsets
 from bankmart.sources.documents import JsonFormat, split_documents
-from bankmart.sources.stage import list_stage, loadable_files
+from bankmart.sources.stage import list_stage, loadable_files, ntz_literal
 
 JSON_VERSION = "1.0"
 
@@ -115,7 +115,7 @@ class BronzeStore:
         offsets = prefix_offsets(extent, ["path", "modified_at"], "n", f"{work}/files")
         valid = docs.where(F.col("reason").isNull()).join(
             offsets.select("path", "modified_at", "_start"), ["path", "modified_at"])
-        stamp = F.lit(load_ts).cast("timestamp_ntz")
+        stamp = ntz_literal(load_ts)
         bronze = valid.select(
             (F.lit(base) + F.col("_start") + F.col("doc_pos")).cast("bigint").alias("id"),
             F.col("modified_at").alias("index_record_ts"),

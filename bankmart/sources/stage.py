@@ -14,6 +14,17 @@ from pyspark.sql import functions as F
 LOADABLE_SUFFIX = ".json"
 
 
+def file_time(col: Column | str) -> Column:
+    """A file's modification instant as a zone-less UTC wall-clock time, whatever the session zone."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), c.cast("timestamp_ntz"))
+
+
+def ntz_literal(value) -> Column:
+    """A Python datetime as a zone-less timestamp literal, independent of any zone setting."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _root(stage: str) -> str:
     return stage.rstrip("/")
 
@@ -64,7 +75,7 @@ def list_stage(spark: SparkSession, stage: str) -> DataFrame:
     return files.select(
         rel.alias("path"),
         F.col("length").cast("bigint").alias("length"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        file_time("modificationTime").alias("modified_at"),
         rel.endswith(LOADABLE_SUFFIX).alias("loadable"),
     )
 
@@ -74,7 +85,7 @@ def loadable_files(spark: SparkSession, stage: str) -> DataFrame:
     files = _binary_files(spark, stage, "*" + LOADABLE_SUFFIX)
     return files.select(
         relative_path("path", stage).alias("path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        file_time("modificationTime").alias("modified_at"),
         F.col("length").cast("bigint").alias("length"),
         F.md5("content").alias("md5"),
         "content",

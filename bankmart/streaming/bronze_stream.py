@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bankmart.sources.bronze import BronzeStore
-from bankmart.sources.stage import LOADABLE_SUFFIX, relative_path
+from bankmart.sources.stage import LOADABLE_SUFFIX, file_time, relative_path
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -37,7 +37,7 @@ def load_batch(store: BronzeStore, stage: str, batch: DataFrame, batch_id: int)
     spark = batch.sparkSession
     files = batch.select(
         relative_path("path", stage).alias("path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        file_time("modificationTime").alias("modified_at"),
         F.col("length"),
         F.md5("content").alias("md5"),
         "content",

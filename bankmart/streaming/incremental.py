@@ -23,6 +23,7 @@ from bankmart.operators.snapshot import RECORD_ORDER
 from bankmart.plans.gold import GOLD_FROM_CURRENT, candidates, publish
 from bankmart.plans.silver import Silver, build_silver, feed_from_silver
 from bankmart.sources.bronze import BRONZE_SCHEMA, BronzeStore, now_utc
+from bankmart.sources.stage import ntz_literal
 from bankmart.streaming.upsert import read_latest, upsert_latest
 
 CURRENT_TABLES = ("customers", "branches", "products", "accounts", "transactions", "loans")
@@ -44,7 +45,7 @@ def refresh_batch(spark: SparkSession, work: str, bronze_batch: DataFrame, label
         rows, keys, values = candidates(feed, table)
         upsert_latest(spark, f"{work}/current/{table}", rows.select(*keys, *RECORD_ORDER, *values), keys,
                       RECORD_ORDER, label)
-    log = spark.createDataFrame([(label, now_utc())], "batch string, refreshed_at timestamp_ntz")
+    log = spark.range(1).select(F.lit(label).alias("batch"), ntz_literal(now_utc()).alias("refreshed_at"))
     log.write.mode("append").parquet(f"{work}/refresh_log")
 
 
