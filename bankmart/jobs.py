@@ -43,6 +43,10 @@ FACT_TRANSACTION_OUT = (
     "transaction_id customer_id branch_id transaction_type transaction_date amount status channel "
     "merchant_name is_international fraud_is_flagged fraud_flag_reason fraud_reviewed settlement_date"
 )
+FACT_CARD_OUT = (
+    "card_id customer_id branch_id card_type status credit_limit current_balance available_credit "
+    "utilization_pct due_date expiry_date"
+)
 FACT_LOAN_OUT = (
     "loan_id customer_id branch_id loan_type loan_purpose loan_status loan_amount outstanding_balance "
     "interest_rate term_months emi_amount missed_payments origination_fee"
@@ -89,6 +93,11 @@ def fact_loans(spark: SparkSession, root: str) -> DataFrame:
     return _cols(gold_of(spark, root).fact_loans, FACT_LOAN_OUT)
 
 
+def fact_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Each credit card once, from its newest delivery."""
+    return _cols(gold_of(spark, root).fact_cards, FACT_CARD_OUT)
+
+
 # -- report views -------------------------------------------------------------
 
 def kpi_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -136,7 +136,7 @@ def full_refresh(spark: SparkSession, stage: str, work: str, refreshed_at: dt.da
     store.ingest(spark, stage, refreshed_at)
     written: dict[str, str] = {"bronze": store.path("bronze")}
     bronze = store.bronze(spark)
-    for name, df in build_silver(bronze).tables().items():
+    for name, df in build_silver(bronze, elements_path=f"{work}/silver_elements").tables().items():
         written[name] = f"{work}/silver/{name}"
         materialize(df, written[name])
     silver_tables = {n: spark.read.parquet(written[n]) for n in written if n.startswith("silver_")}

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the gold tables over the record tables.
+"""Expected-result SQL (DuckDB dialect) for the gold tables over the record tables.
 
 Each constant states, in plain SQL over views named after the record tables,
 what the matching builder in :mod:`bankmart.plans.gold` returns.  The test
@@ -77,7 +77,8 @@ fact_loans AS (
     + _tiebreak("l", LOAN_FIELDS, "loan_id") + """) = 1
 ),
 fact_cards AS (
-  SELECT card_id, c.customer_id, p_branch AS branch_id, credit_limit, current_balance
+  SELECT card_id, c.customer_id, p_branch AS branch_id, card_type, status, credit_limit, current_balance,
+         available_credit, utilization_pct, due_date, expiry_date
   FROM card_records c JOIN par USING (rec_id) WHERE card_id IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY card_id ORDER BY """ + NEWEST + ", "
     + _tiebreak("c", CARD_FIELDS, "card_id") + """) = 1
@@ -178,3 +179,5 @@ SELECT loan_id, customer_id, branch_id, loan_type, loan_purpose, loan_status, lo
        interest_rate, term_months, emi_amount, missed_payments, origination_fee
 FROM fact_loans
 """)
+
+FACT_CARDS_SQL = with_gold("SELECT * FROM fact_cards")

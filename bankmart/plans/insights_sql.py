@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for :mod:`bankmart.plans.insights`, quality
+"""Expected-result SQL (DuckDB dialect) for :mod:`bankmart.plans.insights`, quality
 checks and approximate reports, over the gold CTEs of
 :mod:`bankmart.plans.gold_sql`."""
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reports in :mod:`bankmart.plans.reports`.
+"""Expected-result SQL (DuckDB dialect) for the reports in :mod:`bankmart.plans.reports`.
 
 Written over the gold CTEs of :mod:`bankmart.plans.gold_sql`.  The as-written
 reports join weighted facts exactly as the weights prescribe; they never

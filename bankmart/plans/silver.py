@@ -100,8 +100,17 @@ class Silver:
         }
 
 
-def build_silver(bronze: DataFrame, on_cast_error: str = "null") -> Silver:
+def build_silver(bronze: DataFrame, on_cast_error: str = "null", elements_path: str | None = None) -> Silver:
+    """The six silver tables of ``bronze``.
+
+    With ``elements_path`` the exploded customer elements are written there
+    once and every table is built from that copy, so the documents are
+    parsed and exploded once rather than once per table.
+    """
     elements = customer_elements(bronze)
+    if elements_path:
+        elements.write.mode("overwrite").parquet(elements_path)
+        elements = bronze.sparkSession.read.parquet(elements_path)
     return Silver(
         customers=silver_customers(elements, on_cast_error),
         accounts=silver_child(elements, "accounts", on_cast_error),

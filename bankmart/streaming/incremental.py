@@ -34,7 +34,7 @@ GOLD_TABLES = ("dim_customer", "dim_branch", "dim_product", "fact_account_balanc
 def refresh_batch(spark: SparkSession, work: str, bronze_batch: DataFrame, label: str) -> None:
     """Carry one batch of bronze rows into silver and the current tables."""
     names = list(Silver.__dataclass_fields__)
-    silver = build_silver(bronze_batch)
+    silver = build_silver(bronze_batch, elements_path=f"{work}/_elements/{label}")
     parts = {}
     for name, df in zip(names, (getattr(silver, n) for n in names)):
         path = f"{work}/silver/silver_{name}/load={label}"

@@ -1,4 +1,4 @@
-"""Gold tables and reports against their DuckDB reference SQL."""
+"""Gold tables and reports against their DuckDB expected-result SQL."""
 
 import pytest
 
@@ -15,6 +15,7 @@ CASES = [
     ("fact_account_balances", gold_sql.FACT_ACCOUNT_BALANCES_SQL, False),
     ("fact_transactions", gold_sql.FACT_TRANSACTIONS_SQL, False),
     ("fact_loans", gold_sql.FACT_LOANS_SQL, False),
+    ("fact_cards", gold_sql.FACT_CARDS_SQL, False),
     ("kpi_summary", reports_sql.KPI_SUMMARY_SQL, False),
     ("kpi_summary_wide", reports_sql.KPI_SUMMARY_WIDE_SQL, False),
     ("segment_stats", reports_sql.SEGMENT_STATS_SQL, False),
@@ -38,11 +39,11 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql,ordered", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf, name, sql, ordered):
+def test_matches_expected_sql(spark, sf, name, sql, ordered):
     assert_same(getattr(jobs, name)(spark, sf), duck(sf, sql), ordered=ordered)
 
 
-@pytest.mark.parametrize("name,sql,ordered", CASES[:9], ids=[c[0] for c in CASES[:9]])
+@pytest.mark.parametrize("name,sql,ordered", CASES[:10], ids=[c[0] for c in CASES[:10]])
 def test_odd_tables(spark, data_root, name, sql, ordered):
     odd = str(data_root / "odd")
     assert_same(getattr(jobs, name)(spark, odd), duck(odd, sql), ordered=ordered)

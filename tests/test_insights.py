@@ -1,4 +1,4 @@
-"""Customer, compliance, loan-book and quality reports against reference SQL."""
+"""Customer, compliance, loan-book and quality reports against expected-result SQL."""
 
 import pytest
 
@@ -35,7 +35,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql,ordered", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf, name, sql, ordered):
+def test_matches_expected_sql(spark, sf, name, sql, ordered):
     assert_same(getattr(jobs, name)(spark, sf), duck(sf, sql), ordered=ordered)
 
 
