@@ -161,20 +161,30 @@ def register_views(spark: SparkSession, gold_tables: dict[str, DataFrame]) -> li
     """Publish gold tables and the six report views as temporary views."""
     for name, df in gold_tables.items():
         df.createOrReplaceTempView(name)
-    stored = _StoredGold(gold_tables)
+    stored = StoredGold(gold_tables)
     for name, view in quality.REPORT_VIEWS.items():
         view(stored).createOrReplaceTempView(name)
     return list(gold_tables) + list(quality.REPORT_VIEWS)
 
 
-class _StoredGold:
-    """Gold tables read back from storage, in the shape the report views expect."""
+class StoredGold:
+    """Gold tables read back from storage, usable wherever reports expect gold.
+
+    Scans of stored tables are pruned to the columns and row groups a report
+    needs, so reports over a materialised lake read far less than reports
+    that rebuild the current tables from deliveries.
+    """
 
     def __init__(self, tables: dict[str, DataFrame]):
         for name, df in tables.items():
             setattr(self, name, df)
 
 
+def stored_gold(spark: SparkSession, work: str) -> StoredGold:
+    """The gold tables a :func:`full_refresh` wrote under ``work``."""
+    return StoredGold({name: spark.read.parquet(f"{work}/gold/{name}") for name in GOLD_TABLES})
+
+
 def refresh_history(log: DataFrame, table_name: str, n: int = 5) -> DataFrame:
     """The newest ``n`` refreshes of one table, newest first."""
     return (log.where(F.col("table_name") == table_name)

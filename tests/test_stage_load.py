@@ -100,3 +100,15 @@ def test_type_violations_and_whole_numbers(spark, stage, tmp_path):
     assert ages == {"41.5": 42}
     v = {r.field: (r.present, r.bad) for r in landing.type_violations(bronze).collect()}
     assert v["age"] == (2, 0) and v["credit_score"] == (0, 0) and len(v) == 8
+
+
+def test_reports_over_stored_gold(spark, stage, tmp_path):
+    from bankmart.plans import reports
+
+    work = str(tmp_path / "lake")
+    counts = {r.table_name: r.rows for r in landing.full_refresh(spark, stage, work).collect()}
+    assert counts["bronze"] == 6 and counts["dim_customer"] == 4
+    lake = landing.stored_gold(spark, work)
+    k = reports.kpi_summary(lake).first()
+    assert k.total_customers == 4 and k.total_accounts == 1
+    assert spark.sql("SELECT total_customers FROM kpi_summary").first()[0] == 4
