@@ -2,10 +2,9 @@
 
 Per key, distinct records are ordered oldest first by file time, file name
 and record id; consecutive records with equal tracked values (NULLs equal)
-form one version.  Versions are found with ``lag`` and a running count over a
-window per key.  The window sorts one key's records in one task and spills to
-disk when a key is very large; the per-key record count is the number of
-deliveries of that key, not the number of its transactions.
+form one version.  Versions are found by :func:`version_runs`, which never
+sorts all records of one key in one task, so a branch holding a large share
+of all customer records is still spread over the cluster.
 
 :func:`merge_customer_history` keeps the history in a persistent folder: it
 stores the distinct tracked records, adds a batch, and rewrites only the
@@ -17,9 +16,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bankmart.operators.runs import version_runs
 from bankmart.operators.snapshot import RECORD_ORDER
 from bankmart.sources.records import Feed
 
@@ -28,18 +28,8 @@ BRANCH_TRACKED = ["branch_name", "branch_type", "city", "state", "region", "staf
 
 
 def _versions(records: DataFrame, key: str, tracked: list[str]) -> DataFrame:
-    order = [F.col(c) for c in RECORD_ORDER]
-    w = Window.partitionBy(key).orderBy(*order)
-    prev = F.lag(F.struct(*tracked)).over(w)
-    starts = records.withColumn(
-        "_start", F.when(prev.isNull() | ~prev.eqNullSafe(F.struct(*tracked)), 1).otherwise(0))
-    numbered = starts.withColumn(
-        "version", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("bigint"))
-    firsts = numbered.where(F.col("_start") == 1)
-    wv = Window.partitionBy(key).orderBy("version")
-    return (firsts.withColumn("valid_from", F.col("src_ts"))
-            .withColumn("valid_to", F.lead("valid_from").over(wv))
-            .withColumn("is_current", F.lead("version").over(wv).isNull()))
+    v = version_runs(records, key, RECORD_ORDER, tracked)
+    return v.withColumn("valid_from", F.col("src_ts"))
 
 
 def customer_tracked_records(feed: Feed) -> DataFrame:

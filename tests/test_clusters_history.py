@@ -88,3 +88,21 @@ def test_history_merge_is_idempotent_and_order_free(spark, tmp_path):
     cols = ["customer_id", "version", "credit_score", "kyc_status", "valid_from", "valid_to", "is_current"]
     once = customer_history(_records(spark, ROWS)).select(*cols)
     assert sorted(again.select(*cols).collect()) == sorted(once.collect())
+
+
+def test_runs_split_a_hot_key_across_slices(spark):
+    from bankmart.operators.runs import version_runs
+
+    # Made-up history of one busy key: values change every 7 records, with a repeat of an old value.
+    rows = [("K", dt.datetime(2024, 1, 1) + dt.timedelta(hours=i), "f", i, (i // 7) % 3) for i in range(400)]
+    rows += [("Q", dt.datetime(2024, 1, 1), "f", 1000, 5)]
+    df = spark.createDataFrame(rows, "k string, src_ts timestamp_ntz, src_file string, rec_id long, v long")
+    got = version_runs(df, "k", ["src_ts", "src_file", "rec_id"], ["v"], partitions=8).orderBy("k", "version")
+    got = [(r.k, r.version, r.v, r.rec_id, r.is_current) for r in got.collect()]
+    expected, last = [], None
+    for _, _, _, rec, v in rows[:400]:
+        if v != last:
+            expected.append(("K", len(expected) + 1, v, rec, False))
+            last = v
+    expected[-1] = expected[-1][:4] + (True,)
+    assert got == expected + [("Q", 1, 5, 1000, True)]
