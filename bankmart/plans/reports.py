@@ -330,12 +330,12 @@ def risk_kpis(gold: Gold) -> DataFrame:
     agg = d.agg(
         F.count(F.lit(1)).alias("total_cust"),
         count_when(F.col("risk_rating") == "High").alias("high_risk"),
-        F.avg(F.col("credit_score").cast("decimal(38,0)")).alias("_avg_score"),
+        F.avg(dec("credit_score")).alias("_avg_score"),
         F.avg(dec("aml_risk_score")).alias("_avg_aml"),
         count_when(F.col("pep_status") == "PEP").alias("pep_cnt"),
         count_when(F.col("pep_status") == "Former PEP").alias("fmrpep_cnt"),
     )
-    pct = F.col("high_risk").cast("decimal(38,0)") * F.lit(100) / F.col("total_cust").cast("decimal(38,0)")
+    pct = dec(F.col("high_risk") * F.lit(100)) / F.col("total_cust").cast("decimal(20,0)")
     return agg.select(
         "total_cust",
         "high_risk",
