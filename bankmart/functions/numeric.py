@@ -19,15 +19,6 @@ def dec(col: Column | str) -> Column:
     return c.cast(MONEY)
 
 
-def dec_sum(col: Column | str) -> Column:
-    """Exact sum of a double column; NULL when there are no values."""
-    return F.sum(dec(col))
-
-
-def dec_avg(col: Column | str) -> Column:
-    return F.avg(dec(col))
-
-
 def rounded(value: Column, places: int) -> Column:
     """Round a decimal expression half away from zero and return a double."""
     return F.round(value, places).cast("double")

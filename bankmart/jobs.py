@@ -9,7 +9,6 @@ caller decides whether to collect, show or write it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bankmart.plans import approx, clusters, history, insights, quality, reports
 from bankmart.plans.gold import Gold

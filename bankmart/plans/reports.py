@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankmart.functions.numeric import count_when, dec, dec_sum, is_true, rounded, scaled
+from bankmart.functions.numeric import count_when, dec, is_true, rounded, scaled
 from bankmart.plans.gold import Gold
 
 def _one() -> Column:

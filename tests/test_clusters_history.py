@@ -3,7 +3,6 @@
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
 
 from bankmart.plans.clusters import connected_components, identity_edges
 from bankmart.plans.history import customer_history, merge_customer_history

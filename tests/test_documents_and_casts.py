@@ -1,6 +1,5 @@
 """Splitting landed files into documents, and typed conversion of fields."""
 
-import os
 
 import pytest
 from pyspark.sql import functions as F

@@ -5,7 +5,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from bankmart import landing
 from bankmart.sources.bronze import BronzeStore
