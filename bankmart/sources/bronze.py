@@ -56,9 +56,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 class BronzeStore:
-    def __init__(self, root: str, fmt: JsonFormat = JsonFormat()):
+    def __init__(self, root: str, fmt: JsonFormat = JsonFormat(), log_empty_files: bool = True):
         self.root = root.rstrip("/")
         self.fmt = fmt
+        self.log_empty_files = log_empty_files
 
     # -- tables ----------------------------------------------------------------
 
@@ -83,7 +84,7 @@ class BronzeStore:
 
     def ingest(self, spark: SparkSession, stage: str, load_ts: dt.datetime | None = None) -> DataFrame:
         """Append every loadable stage file not loaded before; return this load's bronze rows."""
-        listed = list_stage(spark, stage).where("loadable").select("path", "modified_at")
+        listed = list_stage(spark, stage, self.log_empty_files).where("loadable").select("path", "modified_at")
         if _exists(spark, self.path("load_log")):
             listed = listed.join(self.load_log(spark).select("path", "modified_at"), ["path", "modified_at"],
                                  "left_anti")
@@ -92,7 +93,7 @@ class BronzeStore:
 
     def reload(self, spark: SparkSession, stage: str, load_ts: dt.datetime | None = None) -> DataFrame:
         """Forget every earlier load and load the whole stage into a fresh generation."""
-        fresh = BronzeStore(f"{self.root}/reload-{uuid.uuid4().hex[:12]}", self.fmt)
+        fresh = BronzeStore(f"{self.root}/reload-{uuid.uuid4().hex[:12]}", self.fmt, self.log_empty_files)
         fresh.ingest(spark, stage, load_ts)
         self.root = fresh.root
         return self.bronze(spark)

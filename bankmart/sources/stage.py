@@ -67,10 +67,17 @@ def _empty_files(spark: SparkSession, stage: str) -> DataFrame:
     return df.select("path", "length", F.timestamp_millis("mtime_ms").alias("modificationTime"))
 
 
-def list_stage(spark: SparkSession, stage: str) -> DataFrame:
-    """One row per landed file: relative path, length, modification time, loadable flag."""
+def list_stage(spark: SparkSession, stage: str, include_empty: bool = True) -> DataFrame:
+    """One row per landed file: relative path, length, modification time, loadable flag.
+
+    Zero-length files come from a metadata walk on the driver, one status at
+    a time; on stages of many millions of files pass ``include_empty=False``
+    (empty files hold no documents, so loads are unaffected apart from their
+    load-log rows).
+    """
     files = _binary_files(spark, stage).select("path", "length", "modificationTime")
-    files = files.unionByName(_empty_files(spark, stage))
+    if include_empty:
+        files = files.unionByName(_empty_files(spark, stage))
     rel = relative_path("path", stage)
     return files.select(
         rel.alias("path"),
