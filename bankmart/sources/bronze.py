@@ -10,6 +10,8 @@ stream micro-batch) writes or rewrites only its own part:
 * ``load_log`` one row per file and load: status, rows parsed and loaded,
   first error, load time.  Files already in the log (same path and
   modification time) are not loaded again.
+* ``id_ranges`` the ids each load used, so the next load starts after them
+  without scanning bronze.
 
 Document splitting runs once per load: its output is written to the run's
 work folder and every table is derived from that written copy.
@@ -56,10 +58,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 class BronzeStore:
-    def __init__(self, root: str, fmt: JsonFormat = JsonFormat(), log_empty_files: bool = True):
+    def __init__(self, root: str, fmt: JsonFormat = JsonFormat(), log_empty_files: bool = True,
+                 version: str = JSON_VERSION):
         self.root = root.rstrip("/")
         self.fmt = fmt
         self.log_empty_files = log_empty_files
+        self.version = version
 
     # -- tables ----------------------------------------------------------------
 
@@ -93,7 +97,8 @@ class BronzeStore:
 
     def reload(self, spark: SparkSession, stage: str, load_ts: dt.datetime | None = None) -> DataFrame:
         """Forget every earlier load and load the whole stage into a fresh generation."""
-        fresh = BronzeStore(f"{self.root}/reload-{uuid.uuid4().hex[:12]}", self.fmt, self.log_empty_files)
+        fresh = BronzeStore(f"{self.root}/reload-{uuid.uuid4().hex[:12]}", self.fmt, self.log_empty_files,
+                            self.version)
         fresh.ingest(spark, stage, load_ts)
         self.root = fresh.root
         return self.bronze(spark)
@@ -122,7 +127,7 @@ class BronzeStore:
             F.col("modified_at").alias("index_record_ts"),
             "json_data",
             F.col("record_count").cast("bigint").alias("record_count"),
-            F.lit(JSON_VERSION).alias("json_version"),
+            F.lit(self.version).alias("json_version"),
             F.col("path").alias("_stg_file_name"),
             F.col("modified_at").alias("_stg_file_load_ts"),
             F.col("md5").alias("_stg_file_md5"),
@@ -130,6 +135,10 @@ class BronzeStore:
             F.col("doc_pos").alias("_doc_pos"),
         )
         bronze.write.mode("overwrite").parquet(f"{self.path('bronze')}/load={label}")
+        written = spark.read.parquet(f"{self.path('bronze')}/load={label}")
+        (written.agg(F.max("id").alias("last_id"))
+         .select(F.lit(label).alias("label"), F.lit(base).cast("bigint").alias("first_id"), "last_id")
+         .write.mode("overwrite").parquet(f"{self.path('id_ranges')}/load={label}"))
 
         rejects = docs.where(F.col("reason").isNotNull()).select("path", "modified_at", "doc_pos", "reason")
         rejects.write.mode("overwrite").parquet(f"{self.path('rejects')}/load={label}")
@@ -155,9 +164,12 @@ class BronzeStore:
         return spark.read.parquet(f"{self.path('bronze')}/load={label}")
 
     def _next_id(self, spark: SparkSession, label: str) -> int:
-        """First free id, ignoring the part this label is about to (re)write."""
-        if not _exists(spark, self.path("bronze")):
+        """First free id, ignoring the part this label is about to (re)write.
+
+        Read from the small per-load id-range table, not from bronze itself.
+        """
+        if not _exists(spark, self.path("id_ranges")):
             return 0
-        existing = spark.read.parquet(self.path("bronze")).where(F.col("load") != label)
-        top = existing.agg(F.max("id")).first()[0]
+        ranges = spark.read.parquet(self.path("id_ranges")).where(F.col("label") != label)
+        top = ranges.agg(F.max("last_id")).first()[0]
         return 0 if top is None else int(top) + 1
