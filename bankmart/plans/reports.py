@@ -92,7 +92,8 @@ def kpi_summary_wide(gold: Gold) -> DataFrame:
             aggs.append(F.sum(col * w).alias(f"{prefix}_s_{name}"))
             aggs.append(F.sum(F.when(col.isNotNull(), w)).alias(f"{prefix}_c_{name}"))
         if flags is not None:
-            aggs.append(F.sum(F.when(flags, F.col("_weight").cast("decimal(38,0)")).otherwise(F.lit(0).cast("decimal(38,0)"))).alias(f"{prefix}_flag"))
+            whole = F.col("_weight").cast("decimal(38,0)")
+            aggs.append(F.sum(F.when(flags, whole).otherwise(F.lit(0).cast("decimal(38,0)"))).alias(f"{prefix}_flag"))
         return df.join(ids, "customer_id", "left_semi").groupBy("customer_id").agg(*aggs)
 
     acc = per_customer(gold.fact_account_balances_wide, "a",
@@ -215,7 +216,8 @@ def loan_portfolio_wide(gold: Gold) -> DataFrame:
     return _loan_portfolio(gold.fact_loans_wide, True)
 
 
-def _monthly(txns: DataFrame, weighted: bool) -> DataFrame:
+def monthly_trends_of(txns: DataFrame, weighted: bool = False) -> DataFrame:
+    """Monthly trends of a transaction fact; with ``weighted`` every row counts ``_weight`` times."""
     w = _w(weighted)
     return txns.groupBy(
         F.trunc("transaction_date", "month").alias("txn_month"), "transaction_type", "channel"
@@ -229,11 +231,11 @@ def _monthly(txns: DataFrame, weighted: bool) -> DataFrame:
 
 
 def monthly_txn_trends(gold: Gold) -> DataFrame:
-    return _monthly(gold.fact_transactions, False)
+    return monthly_trends_of(gold.fact_transactions, False)
 
 
 def monthly_txn_trends_wide(gold: Gold) -> DataFrame:
-    return _monthly(gold.fact_transactions_wide, True)
+    return monthly_trends_of(gold.fact_transactions_wide, True)
 
 
 # --------------------------------------------------------------------------
