@@ -155,11 +155,30 @@ def filter_customers(gold: Gold, segments: Sequence[str] | None = None, ratings:
     return c
 
 
+class FilteredGold:
+    """Gold restricted to customers that pass the filters, usable by any report.
+
+    The customer dimension is filtered; every fact keeps only rows of those
+    customers (a semi-join), and the branch dimension keeps only branches in
+    the chosen regions.
+    """
+
+    def __init__(self, gold: Gold, segments: Sequence[str] | None = None, ratings: Sequence[str] | None = None,
+                 regions: Sequence[str] | None = None):
+        self.dim_customer = filter_customers(gold, segments, ratings, regions)
+        ids = self.dim_customer.select("customer_id")
+        self.dim_branch = (gold.dim_branch if regions is None
+                           else gold.dim_branch.where(F.col("region").isin(list(regions))))
+        self.dim_product = gold.dim_product
+        for name in ("fact_account_balances", "fact_transactions", "fact_loans", "fact_cards"):
+            setattr(self, name, getattr(gold, name).join(ids, "customer_id", "left_semi"))
+
+
 def filter_gold_kpis(gold: Gold, segments: Sequence[str] | None = FILTER_GOLD_DEFAULTS[0],
                      ratings: Sequence[str] | None = FILTER_GOLD_DEFAULTS[1],
                      regions: Sequence[str] | None = FILTER_GOLD_DEFAULTS[2]) -> DataFrame:
     """Bank summary over the customers that pass the filters, and their facts."""
-    k = reports.kpi_summary(gold, filter_customers(gold, segments, ratings, regions))
+    k = reports.kpi_summary(FilteredGold(gold, segments, ratings, regions))
     return k.select("total_customers", "total_accounts", "total_deposit_balance", "total_transactions",
                     "total_transaction_volume", "total_loans", "total_loan_outstanding", "avg_credit_score",
                     "flagged_transactions")

@@ -96,3 +96,15 @@ def test_empty_tables(spark, data_root, tmp_path):
     assert k.total_deposit_balance is None and k.flagged_transactions is None
     r = _one(jobs.risk_kpis(spark, root))
     assert r.total_cust == 0 and r.high_risk is None and r.high_risk_pct is None and r.avg_score is None
+
+
+def test_filtered_gold_restricts_any_report(spark, root):
+    from bankmart.plans.insights import FilteredGold
+
+    gold = Gold(read_feed(spark, root))
+    high = FilteredGold(gold, ratings=["High"])
+    assert {r.customer_id for r in high.dim_customer.collect()} == {"C1", "C3"}
+    k = reports.kpi_summary(high).first()
+    assert (k.total_customers, k.total_deposit_balance, k.total_loan_outstanding) == (2, 350, 1700)
+    perf = {r.branch_name: r.customer_count for r in reports.regional_performance(high).collect()}
+    assert perf == {"Branch B1": 1, "Branch B2": 1}
