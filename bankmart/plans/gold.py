@@ -92,10 +92,15 @@ def candidates(feed: Feed, table: str) -> tuple[DataFrame, list[str], list[str]]
     return rows, [key], ["customer_id", "primary_branch_id"] + names
 
 
+# Tables whose candidates are customer records: rows tied on record order share
+# a record id and so are identical copies.
+_ONE_ROW_PER_RECORD = ("customers", "branches")
+
+
 def current(feed: Feed, table: str) -> DataFrame:
     """Newest candidate per key, with the record order columns."""
     rows, keys, values = candidates(feed, table)
-    return newest_per_key(rows, keys, RECORD_ORDER, values)
+    return newest_per_key(rows, keys, RECORD_ORDER, values, ties_are_copies=table in _ONE_ROW_PER_RECORD)
 
 
 # Published gold tables: the current table each is built from and its columns.
