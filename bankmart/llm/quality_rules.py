@@ -29,7 +29,7 @@ THRESHOLDS = (
     ("mean_word_length", 2.0, 15.0, 1),
     ("symbols_per_word", 0.0, 0.3, 1),
     ("symbol_word_share", 0.0, 0.3, 1),
-    ("duplicate_line_share", 0.0, 0.3, 1),
+    ("duplicate_line_share", 0.0, 0.5, 1),
     ("exclamations_per_word", 0.0, 0.3, 1),
     ("stop_word_share", 0.01, 1.0, 50),
 )
