@@ -46,7 +46,7 @@ def capitals() -> np.ndarray:
     return _members(r"\p{Lu}")
 
 
-def groups(texts: Sequence[str | None], chars: int = 1 << 20) -> Iterator[tuple[int, list[str]]]:
+def groups(texts: Sequence[str | None], chars: int = 1 << 18) -> Iterator[tuple[int, list[str]]]:
     """Consecutive texts of about ``chars`` characters together, with the index of the first.
 
     A longer text stands alone and stays whole.  A missing text counts as empty.

@@ -78,9 +78,9 @@ class LanguageModel:
         fit = np.add.reduceat(self.likelihood[cells], cuts, axis=0).astype(np.float64)
         top = fit.max(axis=1, keepdims=True)
         odds = np.exp(fit - top)
-        allowed = np.ones((len(texts), len(self.languages)), bool)
+        allowed = np.ones((len(texts), self.likelihood.shape[1]), bool)
         best, chosen = np.full(len(texts), -np.inf), np.zeros(allowed.shape)
-        share = allowed / len(self.languages)
+        share = allowed / allowed.shape[1]
         while True:
             share = np.where(allowed, share + 1e-6, 0)
             share /= share.sum(axis=1, keepdims=True)

@@ -55,15 +55,17 @@ def permuted(spark, number: Column, count: int, seed: int = 0) -> Column:
 
     How many extra steps the longest walk takes is found by walking the few
     numbers beyond the end, fewer than the square root of ``count`` and one.
+    With every step each walk that will end has one start less, so once their
+    number stays the same, the rest are cycles that no number inside enters.
     """
     height = max(1, math.isqrt(max(count - 1, 0)) + 1)
     width = max(1, -(-count // height))
-    walks, outside = 0, spark.range(count, height * width).select(F.col("id").alias("n"))
-    while outside.limit(1).count():
+    walks, before, outside = 0, None, height * width - count
+    while outside and outside != before:
         walks += 1
-        again = F.aggregate(F.sequence(F.lit(1), F.lit(walks)), F.col("n"), lambda n, _: F.when(
+        again = F.aggregate(F.sequence(F.lit(1), F.lit(walks)), F.col("id"), lambda n, _: F.when(
             n < count, n).otherwise(feistel(n, height, width, seed)))
-        outside = spark.range(count, height * width).select(F.col("id").alias("n")).where(again >= count)
+        before, outside = outside, spark.range(count, height * width).where(again >= count).count()
     return F.aggregate(F.sequence(F.lit(0), F.lit(walks)), number, lambda n, step: F.when(
         (step > 0) & (n < count), n).otherwise(feistel(n, height, width, seed)))
 
