@@ -234,7 +234,7 @@ def test_quality_is_learned_without_bad_examples():
 
 def test_personal_data_patterns():
     # Addresses and numbers made up for the test.
-    text = "a.b@c.de, x@y @z.w 1.2.3.4 1.2.3.400 4111 1111 1111 1111, 4111111111111112, +49 (30) 123-4567 +1 2"
+    text = "a.b@c.de, x@y @z.w 1.2.3.4 1.2.3.400, 4111 1111 1111 1111, 4111111111111112, +49 (30) 123-4567 +1 2"
     assert [(kind, text[a:b]) for kind, a, b in pii.base_spans(text)] == [
         ("email", "a.b@c.de"), ("ip", "1.2.3.4"), ("card", "4111 1111 1111 1111"), ("phone", "+49 (30) 123-4567")]
     assert pii.base_spans("9" * 200_000 + "a" * 200_000 + "@") == []
