@@ -24,9 +24,14 @@ def rounded(value: Column, places: int) -> Column:
     return F.round(value, places).cast("double")
 
 
-def scaled(value: Column, divisor: int) -> Column:
-    """Divide a decimal by a power of ten exactly."""
-    return value / F.lit(divisor).cast("decimal(20,0)")
+def rounded_in(value: Column, power: int, places: int) -> Column:
+    """A decimal in units of ``10**power``, rounded once, at the digit that stays, and returned as a double."""
+    return F.round(value, places - power).cast("double") / F.lit(float(10 ** power))
+
+
+def multiplied(col: Column | str, weight: Column) -> Column:
+    """An amount times a whole number of copies, with all its decimals."""
+    return dec(col).cast("decimal(24,10)") * weight.cast("decimal(12,0)")
 
 
 def count_when(cond: Column) -> Column:

@@ -36,6 +36,7 @@ def identity_edges(customers: DataFrame, columns: tuple[str, ...] = IDENTITY_COL
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, label) where label is the smallest node of the node's component."""
+    edges = cut_lineage(edges)  # every round reads them
     labels = cut_lineage(edges.select(F.col("src").alias("node")).distinct()
                          .withColumn("label", F.col("node")))
     while True:

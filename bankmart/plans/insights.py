@@ -112,8 +112,8 @@ def loan_delinquency_buckets(gold: Gold) -> DataFrame:
     loans = gold.fact_loans
     per = loans.groupBy(bucket.alias("bucket")).agg(
         F.count(F.lit(1)).alias("loans"), F.sum("outstanding_balance").alias("outstanding"))
-    total = loans.agg(F.sum("outstanding_balance")).scalar()
-    return per.select("bucket", "loans", "outstanding", (F.col("outstanding") / total).alias("share"))
+    total = per.agg(F.sum("outstanding")).scalar()
+    return per.select("bucket", "loans", "outstanding", F.try_divide("outstanding", total).alias("share"))
 
 
 # -- calendar ---------------------------------------------------------------------
@@ -185,14 +185,13 @@ def filter_gold_kpis(gold: Gold, segments: Sequence[str] | None = FILTER_GOLD_DE
 
 
 def aum_by_region(gold: Gold) -> DataFrame:
-    """Deposit balances per branch region and bank-wide, from one rollup."""
+    """Deposit balances per branch region, and one bank-wide row even when there are no accounts."""
     regions = gold.dim_branch.select("branch_id", "region")
-    acc = gold.fact_account_balances.join(regions, "branch_id", "left")
-    out = acc.rollup("region").agg(
-        F.count(F.lit(1)).alias("accounts"), F.sum("current_balance").alias("total_balance"),
-        F.grouping("region").alias("_g"))
-    return out.select(F.when(F.col("_g") == 1, "total").otherwise("region").alias("level"),
-                      "region", "accounts", "total_balance")
+    per_region = gold.fact_account_balances.join(regions, "branch_id", "left").groupBy("region").agg(
+        F.count(F.lit(1)).alias("accounts"), F.sum("current_balance").alias("total_balance"))
+    total = per_region.agg(F.coalesce(F.sum("accounts"), F.lit(0)).alias("accounts"), F.sum("total_balance").alias("total_balance"))
+    return per_region.select(F.lit("region").alias("level"), "region", "accounts", "total_balance").unionByName(
+        total.select(F.lit("total").alias("level"), F.lit(None).cast("string").alias("region"), "accounts", "total_balance"))
 
 
 def npl_ratio(gold: Gold) -> DataFrame:

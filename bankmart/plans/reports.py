@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankmart.functions.numeric import count_when, dec, is_true, rounded, scaled
+from bankmart.functions.numeric import count_when, dec, is_true, multiplied, rounded, rounded_in
 from bankmart.plans.gold import Gold
 
 def _one() -> Column:
@@ -368,7 +368,7 @@ def _loan_status_summary(loans: DataFrame, weighted: bool, positive_only: bool)
     w = _wdec(weighted)
     out = loans.groupBy(F.col("loan_status").alias("status")).agg(
         F.sum(w).cast("bigint").alias("loans"),
-        rounded(scaled(F.sum(dec("outstanding_balance") * w), 10**9), 2).alias("outstanding_b"),
+        rounded_in(F.sum(multiplied("outstanding_balance", w)), 9, 2).alias("outstanding_b"),
         F.sum(F.col("missed_payments").cast("decimal(38,0)") * w).cast("bigint").alias("missed_payments"),
     )
     if positive_only:
@@ -389,7 +389,7 @@ def _fraud_reasons(txns: DataFrame, weighted: bool) -> DataFrame:
     flagged = txns.where(is_true("fraud_is_flagged"))
     return (flagged.groupBy(F.coalesce("fraud_flag_reason", F.lit("Unspecified")).alias("reason"))
             .agg(F.sum(w).cast("bigint").alias("flags"),
-                 rounded(scaled(F.sum(dec("amount") * w), 10**6), 1).alias("amount_m"))
+                 rounded_in(F.sum(multiplied("amount", w)), 6, 1).alias("amount_m"))
             .orderBy(F.col("flags").desc(), F.col("reason").asc()))
 
 
@@ -415,7 +415,7 @@ def _top_risk_exposure(gold: Gold, loans: DataFrame, weighted: bool, n: int) ->
         "customer_id", "full_name", "credit_score",
         rounded(dec("aml_risk_score"), 1).alias("aml_score"),
         "pep_status", F.coalesce("loans", F.lit(0).cast("bigint")).alias("loans"),
-        rounded(scaled(F.col("_out"), 10**6), 2).alias("outstanding_m"),
+        rounded_in(F.col("_out"), 6, 2).alias("outstanding_m"),
         "missed",
     ).orderBy(F.col("outstanding_m").desc_nulls_first(), F.col("customer_id").asc()).limit(n))
 
