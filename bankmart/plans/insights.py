@@ -171,7 +171,8 @@ class FilteredGold:
                            else gold.dim_branch.where(F.col("region").isin(list(regions))))
         self.dim_product = gold.dim_product
         for name in ("fact_account_balances", "fact_transactions", "fact_loans", "fact_cards"):
-            setattr(self, name, getattr(gold, name).join(ids, "customer_id", "left_semi"))
+            if hasattr(gold, name):  # stored gold has no card fact
+                setattr(self, name, getattr(gold, name).join(ids, "customer_id", "left_semi"))
 
 
 def filter_gold_kpis(gold: Gold, segments: Sequence[str] | None = FILTER_GOLD_DEFAULTS[0],
