@@ -318,3 +318,7 @@ def orphan_rows(spark: SparkSession, root: str) -> DataFrame:
 def smoke_views(spark: SparkSession, root: str) -> DataFrame:
     gold = gold_of(spark, root)
     return quality.smoke_views({name: view(gold) for name, view in quality.REPORT_VIEWS.items()})
+
+
+def credit_card_utilisation(spark: SparkSession, root: str) -> DataFrame:
+    return insights.credit_card_utilisation(gold_of(spark, root))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from bankmart.functions.numeric import is_true
 from bankmart.plans import reports
-from bankmart.plans.gold import Gold
+from bankmart.plans.gold import Gold, current
 
 
 def _date(value: str | dt.date) -> Column:
@@ -327,3 +327,23 @@ def card_over_limit(gold: Gold) -> DataFrame:
                     & (F.col("current_balance") > F.col("credit_limit")))
             .select("card_id", "customer_id", "branch_id", "credit_limit", "current_balance",
                     (F.col("current_balance") - F.col("credit_limit")).alias("excess")))
+
+
+def credit_card_utilisation(gold: Gold) -> DataFrame:
+    """Balances against limits of current credit cards, per branch and rewards tier."""
+    return utilisation(current(gold.feed, "cards").selectExpr(
+        "primary_branch_id AS branch_id", "card_rewards_tier AS rewards_tier",
+        "card_current_balance AS current_balance", "card_credit_limit AS credit_limit"))
+
+
+def utilisation(cards: DataFrame) -> DataFrame:
+    """Card counts, balances and limits per branch and rewards tier, with the share of the limit in use.
+
+    The percentage covers the cards that have both figures.
+    """
+    both = F.col("current_balance").isNotNull() & F.col("credit_limit").isNotNull()
+    return cards.groupBy("branch_id", "rewards_tier").agg(
+        F.count(F.lit(1)).alias("cards"), F.sum("current_balance").alias("total_balance"),
+        F.sum("credit_limit").alias("total_limit"),
+        F.try_divide(100 * F.sum(F.when(both, F.col("current_balance"))),
+                     F.sum(F.when(both, F.col("credit_limit")))).alias("utilisation_pct"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bankmart.functions.numeric import multiplied, rounded_in
 from bankmart.plans.approx import approx_customers_by_branch
-from bankmart.plans.insights import aum_by_region, loan_delinquency_buckets
+from bankmart.plans.insights import aum_by_region, loan_delinquency_buckets, utilisation
 
 
 @pytest.mark.parametrize("amount, power, places, want", [
@@ -35,3 +35,10 @@ def test_small_branches_are_counted_exactly(spark):
 def test_loan_shares_of_an_empty_book(spark):
     loans = spark.createDataFrame([(0, 0.0)], "missed_payments int, outstanding_balance double")
     assert loan_delinquency_buckets(SimpleNamespace(fact_loans=loans)).first().share is None
+
+
+def test_card_utilisation_covers_cards_with_both_figures(spark):
+    cards = spark.createDataFrame([("b", "Gold", 50.0, 100.0), ("b", "Gold", 30.0, None), ("b", None, 5.0, 0.0)],
+                                  "branch_id string, rewards_tier string, current_balance double, credit_limit double")
+    rows = {r.rewards_tier: tuple(r)[2:] for r in utilisation(cards).collect()}
+    assert rows == {"Gold": (2, 80.0, 100.0, 50.0), None: (1, 5.0, 0.0, None)}
