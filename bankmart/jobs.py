@@ -9,6 +9,7 @@ caller decides whether to collect, show or write it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bankmart.plans import approx, clusters, history, insights, quality, reports
 from bankmart.plans.gold import Gold
@@ -276,10 +277,12 @@ def shared_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
 # -- histories -----------------------------------------------------------------
 
 def customer_history(spark: SparkSession, root: str) -> DataFrame:
-    """Versioned customer attributes, merged into a history kept in the shared folder."""
-    feed = read_feed(spark, root)
-    return history.merge_customer_history(spark, new_workspace(spark, "customer-history"),
-                                          history.customer_tracked_records(feed))
+    """Versioned customer attributes, merged into a history in the shared folder, earlier deliveries first."""
+    folder, records = new_workspace(spark, "customer-history"), history.customer_tracked_records(read_feed(spark, root))
+    middle = records.agg(F.percentile_approx("src_ts", 0.5)).first()[0]
+    later = F.coalesce(F.col("src_ts") > F.lit(middle), F.lit(False))
+    history.merge_customer_history(spark, folder, records.where(~later))
+    return history.merge_customer_history(spark, folder, records.where(later))
 
 
 def branch_history(spark: SparkSession, root: str) -> DataFrame:

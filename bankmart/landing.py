@@ -116,6 +116,8 @@ def materialize(df: DataFrame, path: str, cluster_by: list[str] | None = None) -
 
 GOLD_TABLES = ["dim_customer", "dim_branch", "dim_product", "fact_account_balances", "fact_transactions",
                "fact_loans"]
+# Stored as well, for reports on cards and filtered reports, but not part of the refresh report.
+STORED_TABLES = [*GOLD_TABLES, "fact_cards"]
 # Columns the reports filter and join on most, used to order rows within gold files.
 GOLD_CLUSTER_BY = {
     "fact_transactions": ["transaction_date", "customer_id"],
@@ -126,35 +128,31 @@ GOLD_CLUSTER_BY = {
 
 
 def full_refresh(spark: SparkSession, stage: str, work: str, refreshed_at: dt.datetime | None = None) -> DataFrame:
-    """Rebuild bronze, six silver and six gold tables from the whole stage; publish the views.
+    """Rebuild bronze, six silver and seven gold tables from the whole stage; publish the views.
 
     Every table is overwritten, so a rerun gives the same tables.  One row per
-    written table is appended to ``{work}/refresh_log``.
+    table is appended to ``{work}/refresh_log``.
     """
-    refreshed_at = refreshed_at or now_utc()
     store = BronzeStore(f"{work}/bronze-{uuid.uuid4().hex[:12]}")
     store.ingest(spark, stage, refreshed_at)
-    written: dict[str, str] = {"bronze": store.path("bronze")}
     bronze = store.bronze(spark)
-    for name, df in build_silver(bronze, elements_path=f"{work}/silver_elements").tables().items():
-        written[name] = f"{work}/silver/{name}"
-        materialize(df, written[name])
-    silver_tables = {n: spark.read.parquet(written[n]) for n in written if n.startswith("silver_")}
-    gold = Gold(feed_from_silver(Silver(
-        customers=silver_tables["silver_customers"], accounts=silver_tables["silver_accounts"],
-        transactions=silver_tables["silver_transactions"], loans=silver_tables["silver_loans"],
-        cards=silver_tables["silver_cards"], beneficiaries=silver_tables["silver_beneficiaries"])))
-    for name in GOLD_TABLES:
-        written[name] = f"{work}/gold/{name}"
-        materialize(getattr(gold, name), written[name], GOLD_CLUSTER_BY.get(name))
-    register_views(spark, {n: spark.read.parquet(written[n]) for n in GOLD_TABLES})
-    counts = quality.row_counts({n: spark.read.parquet(p) for n, p in written.items()})
-    log = counts.select("table_name", ntz_literal(refreshed_at).alias("refreshed_at"),
-                        F.col("rows").alias("rows_written"))
-    log.write.mode("append").parquet(f"{work}/refresh_log")
-    return spark.read.parquet(f"{work}/refresh_log").where(
-        F.col("refreshed_at") == ntz_literal(refreshed_at)).select(
-        "table_name", F.col("rows_written").alias("rows"))
+    silver_parts = {name: materialize(df, f"{work}/silver/{name}")
+                    for name, df in build_silver(bronze, elements_path=f"{work}/silver_elements").tables().items()}
+    rebuilt = Gold(feed_from_silver(Silver(**{n.removeprefix("silver_"): df for n, df in silver_parts.items()})))
+    gold = {name: materialize(getattr(rebuilt, name), f"{work}/gold/{name}", GOLD_CLUSTER_BY.get(name))
+            for name in STORED_TABLES}
+    register_views(spark, gold)
+    return log_refresh(spark, work, {"bronze": bronze, **silver_parts, **{n: gold[n] for n in GOLD_TABLES}}, refreshed_at)
+
+
+def log_refresh(spark: SparkSession, work: str, tables: dict[str, DataFrame],
+                refreshed_at: dt.datetime | None = None) -> DataFrame:
+    """Append one row per table to the refresh log; return the counts."""
+    stamp = ntz_literal(refreshed_at or now_utc())
+    counts = quality.row_counts(tables)
+    run = f"{work}/refresh_log/run={uuid.uuid4().hex}"
+    counts.select("table_name", stamp.alias("refreshed_at"), F.col("rows").alias("rows_written")).write.parquet(run)
+    return spark.read.parquet(run).select("table_name", F.col("rows_written").alias("rows"))
 
 
 def register_views(spark: SparkSession, gold_tables: dict[str, DataFrame]) -> list[str]:
@@ -182,7 +180,7 @@ class StoredGold:
 
 def stored_gold(spark: SparkSession, work: str) -> StoredGold:
     """The gold tables a :func:`full_refresh` wrote under ``work``."""
-    return StoredGold({name: spark.read.parquet(f"{work}/gold/{name}") for name in GOLD_TABLES})
+    return StoredGold({name: spark.read.parquet(f"{work}/gold/{name}") for name in STORED_TABLES})
 
 
 def refresh_history(log: DataFrame, table_name: str, n: int = 5) -> DataFrame:

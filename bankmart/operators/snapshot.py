@@ -1,12 +1,10 @@
 """Snapshot resolution: newest row per key, and the as-written file choice.
 
 A customer record is newer than another when its file time is later, then its
-file name greater, then its record id greater.  Newest-per-key is written as a
-``max`` over a struct whose leading fields are that order: the aggregate is
-computed partially on the map side, so a key delivered many times (or one
-customer holding a third of all rows) never lands whole in one task.  Where
-tied rows can only be copies, a ``row_number`` window with the rank filter next
-to it is used instead: Spark limits it to each key's top row per map task.
+file name greater, then its record id greater.  The newest row is the first in
+a window per key with the rank filter next to it: Spark keeps only each key's
+top row in every map task, so a hot key arrives as one row per task, and it
+drops every column that neither the order nor the query uses.
 """
 
 from __future__ import annotations
@@ -23,35 +21,17 @@ def _q(name: str) -> str:
     return f"`{name}`"
 
 
-def newest_per_key(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str] = RECORD_ORDER,
-    values: Sequence[str] | None = None,
-    ties_are_copies: bool = False,
-) -> DataFrame:
-    """One row per non-NULL key: the greatest by ``order``, then by ``values``.
-
-    Ties on ``order`` go to the greatest remaining values (NULL lowest), so the
-    result is deterministic even when a record repeats a key.  When rows tied
-    on ``order`` can only be identical copies (``ties_are_copies``), the newest
-    row is the first by ``order`` in a window per key: the optimizer then drops
-    the columns a query does not use, so the scan reads only those it needs,
-    and it limits each key to its top row inside every map task before the
-    shuffle, so a hot key still arrives as one row per task.
+def newest_per_key(df: DataFrame, keys: Sequence[str], ties: Sequence[str] = (),
+                   order: Sequence[str] = RECORD_ORDER) -> DataFrame:
+    """One row per non-NULL key: the greatest by ``order``, then by ``ties`` (NULL lowest).
+
+    A record can repeat a key with other values.  ``ties`` names a few narrow
+    columns that tell such rows apart; rows equal there should be copies.
     """
-    keys = list(keys)
-    order = list(order)
-    values = [c for c in (values if values is not None else df.columns) if c not in keys and c not in order]
-    kept = df.where(" AND ".join(f"{_q(k)} IS NOT NULL" for k in keys)) if keys else df
-    if ties_are_copies:
-        newest_first = Window.partitionBy(*[F.col(_q(k)) for k in keys]).orderBy(
-            *[F.col(_q(c)).desc() for c in order])
-        ranked = kept.withColumn("_rank", F.row_number().over(newest_first))
-        return ranked.where("_rank = 1").selectExpr(*[_q(c) for c in keys + order + values])
-    packed = "max(struct(" + ", ".join(_q(c) for c in order + values) + ")) AS _newest"
-    out = kept.groupBy(*keys).agg(F.expr(packed))
-    return out.selectExpr(*[_q(k) for k in keys], *[f"_newest.{_q(c)} AS {_q(c)}" for c in order + values])
+    newest_first = Window.partitionBy(*[F.col(_q(k)) for k in keys]).orderBy(
+        *[F.col(_q(c)).desc() for c in [*order, *ties]])
+    return (df.where(" AND ".join(f"{_q(k)} IS NOT NULL" for k in keys))
+            .withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank"))
 
 
 def distinct_records(customers: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ loan and card facts.
 Two grains are offered.
 
 * **Entity grain** (default): each business key once, from its newest
-  delivery.  Dimensions and facts come from :func:`newest_per_key`, a partial
-  aggregate, so hot keys and skewed records never concentrate in one task.
+  delivery.  Dimensions and facts come from :func:`newest_per_key`, which
+  keeps one row per key in every map task, so hot keys never concentrate.
 * **As-written grain** (``*_wide``): the flattened cross product the original
   silver table produces, over the one document kept per file time.  Instead of
   materialising that product, every fact row carries ``_weight``: the number
@@ -68,39 +68,43 @@ _CHILD_TABLES = {
 }
 
 
-def candidates(feed: Feed, table: str) -> tuple[DataFrame, list[str], list[str]]:
-    """Rows competing for a current-table key: (rows, key columns, value columns).
+def _told_apart_by(table: str) -> tuple[str, ...]:
+    """All columns of a child table but its key and free text, which is long and seldom used."""
+    key, fields, extra = _CHILD_TABLES[table]
+    return ("customer_id", *[f.name for f in fields if f.name not in (key, "transaction_description")], *extra)
+
+
+#: Key of each current table, and the columns that decide between rows of one record with the same key.
+CURRENT_KEYS = {
+    "customers": ("customer_id", ()),
+    "branches": ("primary_branch_id", ()),
+    "products": ("product_id", ("product_name", "product_type", "product_category")),
+    **{table: (key, _told_apart_by(table)) for table, (key, _, _) in _CHILD_TABLES.items()},
+}
 
-    Rows carry the record order columns.  The current table is the newest row
-    per key (:func:`newest_per_key`), whether computed at once or merged batch
-    by batch, since the newest of a union is the newest of the parts' newest.
+
+def candidates(feed: Feed, table: str) -> DataFrame:
+    """Rows competing for a current-table key, with the record order columns.
+
+    The current table is the newest row per key (:func:`newest_per_key`),
+    whether computed at once or merged batch by batch, since the newest of a
+    union is the newest of the parts' newest.
     """
     if table == "customers":
-        values = ["doc_key", "bank_name"] + [f.name for f in CUSTOMER_FIELDS if f.name != "customer_id"]
-        return feed.customers.select("customer_id", *RECORD_ORDER, *values), ["customer_id"], values
+        return feed.customers.select(*RECORD_ORDER, "doc_key", "bank_name", *[f.name for f in CUSTOMER_FIELDS])
     if table == "branches":
-        cols = [src for _, src in DIM_BRANCH_COLUMNS]
-        return feed.customers.select(*RECORD_ORDER, *cols), ["primary_branch_id"], cols[1:]
+        return feed.customers.select(*RECORD_ORDER, *[src for _, src in DIM_BRANCH_COLUMNS])
     if table == "products":
-        cols = [src for _, src in DIM_PRODUCT_COLUMNS]
-        rows = _with_parent(feed.accounts.select("rec_id", *cols), feed, ())
-        return rows, ["product_id"], cols[1:]
+        return _with_parent(feed.accounts.select("rec_id", *[src for _, src in DIM_PRODUCT_COLUMNS]), feed, ())
     key, fields, extra = _CHILD_TABLES[table]
-    names = [f.name for f in fields if f.name != key] + list(extra)
-    children = getattr(feed, table)
-    rows = _with_parent(children.select("rec_id", key, "customer_id", *names), feed)
-    return rows, [key], ["customer_id", "primary_branch_id"] + names
-
-
-# Tables whose candidates are customer records: rows tied on record order share
-# a record id and so are identical copies.
-_ONE_ROW_PER_RECORD = ("customers", "branches")
+    names = [f.name for f in fields if f.name != key]
+    return _with_parent(getattr(feed, table).select("rec_id", key, "customer_id", *names, *extra), feed)
 
 
 def current(feed: Feed, table: str) -> DataFrame:
     """Newest candidate per key, with the record order columns."""
-    rows, keys, values = candidates(feed, table)
-    return newest_per_key(rows, keys, RECORD_ORDER, values, ties_are_copies=table in _ONE_ROW_PER_RECORD)
+    key, ties = CURRENT_KEYS[table]
+    return newest_per_key(candidates(feed, table), [key], ties)
 
 
 # Published gold tables: the current table each is built from and its columns.

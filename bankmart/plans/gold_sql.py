@@ -11,8 +11,9 @@ from bankmart.schema import ACCOUNT_FIELDS, CARD_FIELDS, LOAN_FIELDS, TRANSACTIO
 
 
 def _tiebreak(alias: str, fields: tuple[Field, ...], key: str, extra: str = "") -> str:
-    """Order among rows of one record: greatest values first, NULL lowest."""
-    cols = [f"{alias}.customer_id"] + [f"{alias}." + ".".join(f.path) for f in fields if f.name != key]
+    """Order among rows of one record: greatest values first, NULL lowest; free text doesn't count."""
+    cols = [f"{alias}.customer_id"] + [f"{alias}." + ".".join(f.path) for f in fields if f.name not in (
+        key, "transaction_description")]
     if extra:
         cols.append(f"{alias}.{extra}")
     return ", ".join(f"{c} DESC NULLS LAST" for c in cols)

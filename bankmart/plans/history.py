@@ -14,11 +14,10 @@ nothing.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bankmart.operators import commits
 from bankmart.operators.runs import version_runs
 from bankmart.operators.snapshot import RECORD_ORDER
 from bankmart.sources.records import Feed
@@ -63,35 +62,34 @@ def branch_history(feed: Feed) -> DataFrame:
 def merge_customer_history(spark: SparkSession, folder: str, batch: DataFrame) -> DataFrame:
     """Merge a batch of tracked records into the history kept under ``folder``.
 
-    ``folder`` holds ``records/`` (distinct tracked records, the merge input)
-    and ``history/`` (the published versions), each written as a new
-    generation and pointed to by a small ``CURRENT`` marker table, so a failed
-    run leaves the previous generation intact.
+    Each merge writes a new generation of the distinct tracked records and of
+    the published versions, and then publishes its name under ``generations``:
+    a run that dies leaves the previous history in place.  A folder that holds
+    generations but no published name is damaged and raises an error.
     """
-    current = _current_generation(spark, folder)
+    current = commits.newest(spark, f"{folder}/generations")
+    if current is None:
+        if commits.exists(spark, f"{folder}/data"):
+            raise FileNotFoundError(f"{folder} holds history data, but the list of its generations is missing")
+        current = commits.following(None)
+        commits.publish(spark, f"{folder}/generations", current)  # an empty history
     cols = ["customer_id", *RECORD_ORDER, *CUSTOMER_TRACKED]
     batch = batch.select(*cols).dropDuplicates(["rec_id"])
-    if current is None:
+    if not commits.exists(spark, f"{folder}/data/{current}"):
+        if int(current.split("-")[0]):
+            raise FileNotFoundError(f"the published history {folder}/data/{current} is missing")
         records = batch
         history = customer_history(records)
     else:
-        old_records = spark.read.parquet(f"{folder}/{current}/records")
-        old_history = spark.read.parquet(f"{folder}/{current}/history")
+        old_records = spark.read.parquet(f"{folder}/data/{current}/records")
+        old_history = spark.read.parquet(f"{folder}/data/{current}/history")
         new_only = batch.join(old_records.select("rec_id"), "rec_id", "left_anti")
         records = old_records.unionByName(new_only)
         touched = new_only.select("customer_id").distinct()
         rebuilt = customer_history(records.join(touched, "customer_id", "left_semi"))
         history = old_history.join(touched, "customer_id", "left_anti").unionByName(rebuilt)
-    generation = f"gen-{uuid.uuid4().hex[:12]}"
-    records.write.mode("error").parquet(f"{folder}/{generation}/records")
-    history.write.mode("error").parquet(f"{folder}/{generation}/history")
-    spark.createDataFrame([(generation,)], "generation string").write.mode("overwrite").parquet(f"{folder}/CURRENT")
-    return spark.read.parquet(f"{folder}/{generation}/history")
-
-
-def _current_generation(spark: SparkSession, folder: str) -> str | None:
-    try:
-        rows = spark.read.parquet(f"{folder}/CURRENT").take(1)
-    except Exception:
-        return None
-    return rows[0][0] if rows else None
+    generation = commits.following(current)
+    records.write.parquet(f"{folder}/data/{generation}/records")
+    history.write.parquet(f"{folder}/data/{generation}/history")
+    commits.publish(spark, f"{folder}/generations", generation)
+    return spark.read.parquet(f"{folder}/data/{generation}/history")

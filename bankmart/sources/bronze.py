@@ -1,8 +1,7 @@
 """The bronze table: one row per valid landed document, with lineage.
 
 A :class:`BronzeStore` lives in one folder of shared storage and holds three
-tables, each a folder of ``load=<label>`` parts so that a load (or a replayed
-stream micro-batch) writes or rewrites only its own part:
+tables, each a folder of ``load=<label>`` parts:
 
 * ``bronze``   id, file time, the document as a variant, customer count,
   version label, file name, load time, MD5 of the file, position in the file.
@@ -10,10 +9,18 @@ stream micro-batch) writes or rewrites only its own part:
 * ``load_log`` one row per file and load: status, rows parsed and loaded,
   first error, load time.  Files already in the log (same path and
   modification time) are not loaded again.
-* ``id_ranges`` the ids each load used, so the next load starts after them
-  without scanning bronze.
 
-Document splitting runs once per load: its output is written to the run's
+A load writes its parts and then publishes its label under ``commits``.
+Readers see published loads only, so a load that dies on the way leaves no
+trace and is simply run again; a published one is never rewritten.  A reload
+fills a new generation of all tables, which replaces the old one for every
+reader when it is published.
+
+The id of a document is a hash of its path, file time and position, so it
+doesn't depend on what else was loaded.  A load whose ids are not unique over
+the table is refused.
+
+Document splitting runs once per load: its output is written to the load's
 work folder and every table is derived from that written copy.
 """
 
@@ -25,7 +32,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankmart.operators.sequence import prefix_offsets
+from bankmart.operators.commits import exists, following, newest, publish
 from bankmart.sources.documents import JsonFormat, split_documents
 from bankmart.sources.stage import list_stage, loadable_files, ntz_literal
 
@@ -51,32 +58,38 @@ def now_utc() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 class BronzeStore:
-    def __init__(self, root: str, fmt: JsonFormat = JsonFormat(), log_empty_files: bool = True,
-                 version: str = JSON_VERSION):
+    def __init__(self, root: str, fmt: JsonFormat = JsonFormat(), version: str = JSON_VERSION,
+                 generation: str | None = None):
+        """``generation`` fixes the generation to work on; by default it is the newest published one."""
         self.root = root.rstrip("/")
         self.fmt = fmt
-        self.log_empty_files = log_empty_files
         self.version = version
+        self.generation = generation
 
     # -- tables ----------------------------------------------------------------
 
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+    def path(self, spark: SparkSession, table: str) -> str:
+        generation = self.generation or newest(spark, f"{self.root}/generations") or "start"
+        return f"{self.root}/{generation}/{table}"
+
+    def loads(self, spark: SparkSession) -> DataFrame:
+        """The labels (``load``) of all published loads."""
+        commits = self.path(spark, "commits")
+        if not exists(spark, commits):
+            return spark.createDataFrame([], "load string")
+        return spark.read.schema("load string").text(commits)
 
-    def _read(self, spark: SparkSession, table: str, schema: str) -> DataFrame:
-        if _exists(spark, self.path(table)):
-            return spark.read.parquet(self.path(table)).drop("load")
-        return spark.createDataFrame([], schema)
+    def _read(self, spark: SparkSession, table: str, schema: str, loads: DataFrame | None = None) -> DataFrame:
+        path = self.path(spark, table)
+        if not exists(spark, path):
+            return spark.createDataFrame([], schema)
+        rows = spark.read.schema(f"{schema}, load string").parquet(path)
+        return rows.join(self.loads(spark) if loads is None else loads, "load", "left_semi").drop("load")
 
-    def bronze(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark, "bronze", BRONZE_SCHEMA).select(*BRONZE_COLUMNS)
+    def bronze(self, spark: SparkSession, loads: DataFrame | None = None) -> DataFrame:
+        """The bronze table, or the part of it that came with some ``loads``."""
+        return self._read(spark, "bronze", BRONZE_SCHEMA, loads)
 
     def rejects(self, spark: SparkSession) -> DataFrame:
         return self._read(spark, "rejects", REJECT_SCHEMA)
@@ -86,44 +99,38 @@ class BronzeStore:
 
     # -- loads -------------------------------------------------------------------
 
-    def ingest(self, spark: SparkSession, stage: str, load_ts: dt.datetime | None = None) -> DataFrame:
-        """Append every loadable stage file not loaded before; return this load's bronze rows."""
-        listed = list_stage(spark, stage, self.log_empty_files).where("loadable").select("path", "modified_at")
-        if _exists(spark, self.path("load_log")):
-            listed = listed.join(self.load_log(spark).select("path", "modified_at"), ["path", "modified_at"],
-                                 "left_anti")
-        contents = loadable_files(spark, stage).join(listed, ["path", "modified_at"], "left_semi")
-        return self.load(spark, listed, contents, f"batch-{uuid.uuid4().hex[:12]}", load_ts)
-
-    def reload(self, spark: SparkSession, stage: str, load_ts: dt.datetime | None = None) -> DataFrame:
-        """Forget every earlier load and load the whole stage into a fresh generation."""
-        fresh = BronzeStore(f"{self.root}/reload-{uuid.uuid4().hex[:12]}", self.fmt, self.log_empty_files,
-                            self.version)
-        fresh.ingest(spark, stage, load_ts)
-        self.root = fresh.root
-        return self.bronze(spark)
+    def ingest(self, spark: SparkSession, stage: str, load_ts: dt.datetime | None = None) -> None:
+        """Append every loadable stage file not loaded before."""
+        listed = list_stage(spark, stage).where("loadable").select("path", "modified_at")
+        self.load(spark, listed, loadable_files(spark, stage), f"batch-{uuid.uuid4().hex[:12]}", load_ts)
+
+    def reload(self, spark: SparkSession, stage: str, load_ts: dt.datetime | None = None) -> None:
+        """Replace the tables by a load of the whole stage, forgetting every earlier load."""
+        generation = following(newest(spark, f"{self.root}/generations"))
+        BronzeStore(self.root, self.fmt, self.version, generation).ingest(spark, stage, load_ts)
+        publish(spark, f"{self.root}/generations", generation)
 
     def load(self, spark: SparkSession, listed: DataFrame, contents: DataFrame, label: str,
-             load_ts: dt.datetime | None = None) -> DataFrame:
-        """Load one batch of files under ``label``; rerunning the same label rewrites it.
+             load_ts: dt.datetime | None = None) -> None:
+        """Load one batch of files under ``label``; a label that was published is left as it is.
 
         ``listed`` holds (path, modified_at) of every file of the batch, empty
         ones included; ``contents`` adds md5 and content for the non-empty ones.
         """
+        if exists(spark, f"{self.path(spark, 'commits')}/{label}"):
+            return
         load_ts = load_ts or now_utc()
-        work = f"{self.root}/_work/{label}"
-        split_documents(contents, self.fmt).write.mode("overwrite").parquet(f"{work}/docs")
+        work, file = self.path(spark, f"_work/{label}"), ["path", "modified_at"]
+        # Written first: its size is then known, and file bodies are not shuffled to join a short list.
+        (listed.join(self.load_log(spark).select(*file), file, "left_anti")
+         .write.mode("overwrite").parquet(f"{work}/files"))
+        listed = spark.read.parquet(f"{work}/files")
+        split_documents(contents.join(listed, file, "left_semi"), self.fmt).write.mode("overwrite").parquet(f"{work}/docs")
         docs = spark.read.parquet(f"{work}/docs")
-
-        base = self._next_id(spark, label)
-        extent = docs.groupBy("path", "modified_at").agg(
-            (F.coalesce(F.max("doc_pos"), F.lit(-1)) + 1).alias("n"))
-        offsets = prefix_offsets(extent, ["path", "modified_at"], "n", f"{work}/files")
-        valid = docs.where(F.col("reason").isNull()).join(
-            offsets.select("path", "modified_at", "_start"), ["path", "modified_at"])
+        valid = docs.where(F.col("reason").isNull())
         stamp = ntz_literal(load_ts)
         bronze = valid.select(
-            (F.lit(base) + F.col("_start") + F.col("doc_pos")).cast("bigint").alias("id"),
+            F.xxhash64("path", "modified_at", "doc_pos").alias("id"),
             F.col("modified_at").alias("index_record_ts"),
             "json_data",
             F.col("record_count").cast("bigint").alias("record_count"),
@@ -134,14 +141,12 @@ class BronzeStore:
             stamp.alias("_copy_data_ts"),
             F.col("doc_pos").alias("_doc_pos"),
         )
-        bronze.write.mode("overwrite").parquet(f"{self.path('bronze')}/load={label}")
-        written = spark.read.parquet(f"{self.path('bronze')}/load={label}")
-        (written.agg(F.max("id").alias("last_id"))
-         .select(F.lit(label).alias("label"), F.lit(base).cast("bigint").alias("first_id"), "last_id")
-         .write.mode("overwrite").parquet(f"{self.path('id_ranges')}/load={label}"))
+        part = f"{self.path(spark, 'bronze')}/load={label}"
+        bronze.write.mode("overwrite").parquet(part)
+        self._refuse_taken_ids(spark, spark.read.parquet(part))
 
         rejects = docs.where(F.col("reason").isNotNull()).select("path", "modified_at", "doc_pos", "reason")
-        rejects.write.mode("overwrite").parquet(f"{self.path('rejects')}/load={label}")
+        rejects.write.mode("overwrite").parquet(f"{self.path(spark, 'rejects')}/load={label}")
 
         stats = docs.groupBy("path", "modified_at").agg(
             F.count(F.lit(1)).alias("rows_parsed"),
@@ -160,16 +165,13 @@ class BronzeStore:
             "first_error",
             stamp.alias("last_load_time"),
         )
-        log.write.mode("overwrite").parquet(f"{self.path('load_log')}/load={label}")
-        return spark.read.parquet(f"{self.path('bronze')}/load={label}")
-
-    def _next_id(self, spark: SparkSession, label: str) -> int:
-        """First free id, ignoring the part this label is about to (re)write.
-
-        Read from the small per-load id-range table, not from bronze itself.
-        """
-        if not _exists(spark, self.path("id_ranges")):
-            return 0
-        ranges = spark.read.parquet(self.path("id_ranges")).where(F.col("label") != label)
-        top = ranges.agg(F.max("last_id")).first()[0]
-        return 0 if top is None else int(top) + 1
+        log.write.mode("overwrite").parquet(f"{self.path(spark, 'load_log')}/load={label}")
+        publish(spark, self.path(spark, "commits"), label)
+
+    def _refuse_taken_ids(self, spark: SparkSession, loaded: DataFrame) -> None:
+        """Raise if two documents share an id, within the load or with the table; reads ids only."""
+        new = loaded.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+        taken = new.where("n > 1").select("id").unionByName(
+            self.bronze(spark).select("id").join(new.select("id"), "id", "left_semi"))
+        if clash := taken.take(1):
+            raise ValueError(f"two documents hash to id {clash[0].id}; deliver one of their files under another name")

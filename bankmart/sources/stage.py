@@ -49,35 +49,31 @@ def _binary_files(spark: SparkSession, stage: str, glob: str | None = None) -> D
     return reader.load(_root(stage))
 
 
-def _empty_files(spark: SparkSession, stage: str) -> DataFrame:
-    """Zero-length files, which Spark's file sources do not return."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(_root(stage))
-    fs = path.getFileSystem(conf)
-    rows = []
-    if fs.exists(path):
-        it = fs.listFiles(path, True)
-        while it.hasNext():
-            status = it.next()
-            if status.getLen() == 0:
-                rows.append((status.getPath().toString(), 0, status.getModificationTime()))
-    schema = "path string, length bigint, mtime_ms bigint"
-    df = spark.createDataFrame(rows, schema)
-    return df.select("path", "length", F.timestamp_millis("mtime_ms").alias("modificationTime"))
-
-
-def list_stage(spark: SparkSession, stage: str, include_empty: bool = True) -> DataFrame:
-    """One row per landed file: relative path, length, modification time, loadable flag.
-
-    Zero-length files come from a metadata walk on the driver, one status at
-    a time; on stages of many millions of files pass ``include_empty=False``
-    (empty files hold no documents, so loads are unaffected apart from their
-    load-log rows).
+def _empty_files(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """Zero-length files: names that Spark's index of ``files`` holds but its rows lack.
+
+    The names go to Spark as one list; only empty files are looked up one by one.
     """
-    files = _binary_files(spark, stage).select("path", "length", "modificationTime")
-    if include_empty:
-        files = files.unionByName(_empty_files(spark, stage))
+    jvm = spark.sparkContext._jvm
+    listing = jvm.scala.jdk.javaapi.CollectionConverters.asJava(
+        jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles()))
+    indexed = DataFrame(spark._jsparkSession.createDataset(listing, jvm.org.apache.spark.sql.Encoders.STRING()).toDF(), spark)
+    names = indexed.select(F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B"))).alias("path"))
+    plain = F.regexp_replace("path", "^[a-z0-9]+:/+", "/")  # file:/a and file:///a are one path
+    empty = names.withColumn("_p", plain).join(files.select(plain.alias("_p")), "_p", "left_anti").select("path")
+    conf, rows = spark.sparkContext._jsc.hadoopConfiguration(), []
+    for row in empty.toLocalIterator():
+        path = jvm.org.apache.hadoop.fs.Path(row.path)
+        rows.append((row.path, 0, path.getFileSystem(conf).getFileStatus(path).getModificationTime()))
+    found = spark.createDataFrame(rows, "path string, length bigint, mtime_ms bigint")
+    return found.select("path", "length", F.timestamp_millis("mtime_ms").alias("modificationTime"))
+
+
+def list_stage(spark: SparkSession, stage: str) -> DataFrame:
+    """One row per landed file: relative path, length, modification time, loadable flag."""
+    landed = _binary_files(spark, stage)
+    files = landed.select("path", "length", "modificationTime")
+    files = files.unionByName(_empty_files(spark, landed))
     rel = relative_path("path", stage)
     return files.select(
         rel.alias("path"),

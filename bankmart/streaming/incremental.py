@@ -3,55 +3,51 @@
 Two streaming queries, each checkpointed:
 
 1. stage folder -> bronze (:mod:`bankmart.streaming.bronze_stream`);
-2. bronze (read as a file stream of Parquet parts) -> silver and gold.
-
-For each bronze micro-batch the second query flattens only the new
-documents, writes their silver rows under the batch's label, and merges the
-batch into each current table with :func:`upsert_latest`, touching only the
-hash buckets of the keys it carries.  Gold tables are the current tables with
-their published columns, so after any sequence of batches (any arrival order,
-replays included) they equal a full refresh over everything that has landed.
+2. published bronze loads -> silver and gold.
+
+Each micro-batch of the second query flattens only the documents of its new
+loads, writes their silver rows under the batch's label, and merges them into
+each current table with :func:`upsert_latest`.  A load is published once, so a
+retried bronze batch can't be carried over twice.  Gold tables are the current
+tables with their published columns, so after any sequence of batches (any
+arrival order, replays included) they equal a full refresh over everything
+that has landed.  Every batch renews the report views and appends to the same
+refresh log as a full refresh.
+
+After a reload of bronze, start with new work and checkpoint folders.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bankmart.operators.snapshot import RECORD_ORDER
-from bankmart.plans.gold import GOLD_FROM_CURRENT, candidates, publish
+from bankmart.landing import GOLD_TABLES, STORED_TABLES, log_refresh, register_views
+from bankmart.operators.commits import make_folder
+from bankmart.plans.gold import CURRENT_KEYS, GOLD_FROM_CURRENT, candidates, publish
 from bankmart.plans.silver import Silver, build_silver, feed_from_silver
-from bankmart.sources.bronze import BRONZE_SCHEMA, BronzeStore, now_utc
-from bankmart.sources.stage import ntz_literal
+from bankmart.sources.bronze import BronzeStore
 from bankmart.streaming.upsert import read_latest, upsert_latest
 
-CURRENT_TABLES = ("customers", "branches", "products", "accounts", "transactions", "loans")
-GOLD_TABLES = ("dim_customer", "dim_branch", "dim_product", "fact_account_balances", "fact_transactions",
-               "fact_loans")
 
-
-def refresh_batch(spark: SparkSession, work: str, bronze_batch: DataFrame, label: str) -> None:
-    """Carry one batch of bronze rows into silver and the current tables."""
-    names = list(Silver.__dataclass_fields__)
-    silver = build_silver(bronze_batch, elements_path=f"{work}/_elements/{label}")
+def refresh_batch(spark: SparkSession, store: BronzeStore, work: str, loads: DataFrame, label: str) -> None:
+    """Carry the documents of some bronze ``loads`` into silver and the current tables."""
+    silver = build_silver(store.bronze(spark, loads), elements_path=f"{work}/_elements/{label}")
     parts = {}
-    for name, df in zip(names, (getattr(silver, n) for n in names)):
+    for name in Silver.__dataclass_fields__:
         path = f"{work}/silver/silver_{name}/load={label}"
-        df.write.mode("overwrite").parquet(path)
+        getattr(silver, name).write.mode("overwrite").parquet(path)
         parts[name] = spark.read.parquet(path)
     feed = feed_from_silver(Silver(**parts))
-    for table in CURRENT_TABLES:
-        rows, keys, values = candidates(feed, table)
-        upsert_latest(spark, f"{work}/current/{table}", rows.select(*keys, *RECORD_ORDER, *values), keys,
-                      RECORD_ORDER, label)
-    log = spark.range(1).select(F.lit(label).alias("batch"), ntz_literal(now_utc()).alias("refreshed_at"))
-    log.write.mode("append").parquet(f"{work}/refresh_log")
+    for table, (key, ties) in CURRENT_KEYS.items():
+        upsert_latest(spark, f"{work}/current/{table}", candidates(feed, table), key, ties, label)
+    register_views(spark, {name: gold_table(spark, work, name) for name in STORED_TABLES})
+    log_refresh(spark, work, refreshed_tables(spark, store, work))
 
 
 def gold_table(spark: SparkSession, work: str, name: str) -> DataFrame:
     table = GOLD_FROM_CURRENT[name][0]
-    return publish(name, read_latest(spark, f"{work}/current/{table}"))
+    return publish(name, read_latest(spark, f"{work}/current/{table}", *CURRENT_KEYS[table]))
 
 
 def silver_table(spark: SparkSession, work: str, name: str) -> DataFrame:
@@ -60,24 +56,20 @@ def silver_table(spark: SparkSession, work: str, name: str) -> DataFrame:
 
 def stream_refresh(spark: SparkSession, store: BronzeStore, work: str, checkpoint: str,
                    available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Start carrying new bronze parts into silver and gold."""
-    source = (spark.readStream.schema(BRONZE_SCHEMA).option("recursiveFileLookup", "true")
-              .option("maxFileAge", "36500d").parquet(store.path("bronze")))
+    """Start carrying newly published bronze loads into silver and gold."""
+    commits = store.path(spark, "commits")
+    make_folder(spark, commits)
+    source = spark.readStream.schema("load string").option("maxFileAge", "36500d").text(commits)
     writer = (source.writeStream
-              .foreachBatch(lambda df, batch_id: refresh_batch(spark, work, df, f"inc-{batch_id:012d}"))
+              .foreachBatch(lambda df, batch_id: refresh_batch(spark, store, work, df, f"inc-{batch_id:012d}"))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(
         availableNow=available_now)
     return writer.start()
 
 
-def refreshed_counts(spark: SparkSession, store: BronzeStore, work: str) -> DataFrame:
-    """Row counts of bronze, silver and gold after the incremental refresh (as a full refresh reports)."""
-    from bankmart.plans.quality import row_counts
-
-    tables = {"bronze": store.bronze(spark)}
-    for name in Silver.__dataclass_fields__:
-        tables[f"silver_{name}"] = silver_table(spark, work, f"silver_{name}")
-    for name in GOLD_TABLES:
-        tables[name] = gold_table(spark, work, name)
-    return row_counts(tables).select("table_name", F.col("rows"))
+def refreshed_tables(spark: SparkSession, store: BronzeStore, work: str) -> dict[str, DataFrame]:
+    """Bronze, silver and gold as the incremental refresh left them, by the names a full refresh reports."""
+    return {"bronze": store.bronze(spark),
+            **{f"silver_{n}": silver_table(spark, work, f"silver_{n}") for n in Silver.__dataclass_fields__},
+            **{n: gold_table(spark, work, n) for n in GOLD_TABLES}}
