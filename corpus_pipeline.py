@@ -29,9 +29,16 @@ def keep_running_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    groups = simhash.near_duplicates(docs, shingle=4, distance=4)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each group of near copies, the one with the smallest id.
+
+    Documents without an id take part; one stays only if its whole group has none.
+    An id that two texts share stands for two documents, a repeated row for one.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.xxhash64("text").alias("text"))
+    marked = docs.withColumn("_row", row)
+    groups = simhash.near_duplicates(marked.select(F.col("_row").alias("doc_id"), "text"), shingle=4, distance=4)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
+    return marked.dropDuplicates(["_row"]).join(first, "_row", "left_semi").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,3 +10,12 @@ def test_stages_keep_columns_and_pack_what_is_left(spark, data_root):
         assert kept.columns == documents.columns and 0 < kept.count() <= docs.count()
         docs = kept
     assert corpus_pipeline.STAGES[-1][1](spark, docs, folder).select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+
+
+def test_one_row_of_each_group_stays(spark):
+    one, other, lone = ("first text of six plain words", "quite another text with other words", "a third one that nobody repeats here")
+    rows = [(7, one), (3, one), (3, one), (None, one), (3, other), (None, other), (None, lone), (None, lone), (9, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").toArrow()
+    assert set(zip(*kept.to_pydict().values())) == {(3, one), (3, other), (None, lone), (9, None)}
+    assert kept.num_rows == 4
