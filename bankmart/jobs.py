@@ -8,10 +8,12 @@ caller decides whether to collect, show or write it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankmart.plans import approx, clusters, history, insights, quality, reports
+from bankmart.plans import approx, clusters, history, insights, movements, quality, reports
 from bankmart.plans.gold import Gold
 from bankmart.session import new_workspace
 from bankmart.sources.records import RECORD_TABLES, read_feed, read_table
@@ -285,6 +287,19 @@ def customer_history(spark: SparkSession, root: str) -> DataFrame:
     return history.merge_customer_history(spark, folder, records.where(later))
 
 
+def customer_history_as_of(spark: SparkSession, root: str, day: dt.date = dt.date(2024, 6, 30)) -> DataFrame:
+    """Tracked customer attributes as they stood at the end of ``day``, from the stored history."""
+    return movements.history_as_of(customer_history(spark, root), day)
+
+
+def loan_status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    return movements.loan_status_transitions(read_feed(spark, root))
+
+
+def unusual_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return movements.unusual_transactions(gold_of(spark, root))
+
+
 def branch_history(spark: SparkSession, root: str) -> DataFrame:
     return history.branch_history(read_feed(spark, root))
 

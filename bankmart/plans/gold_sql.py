@@ -10,7 +10,7 @@ subqueries.
 from bankmart.schema import ACCOUNT_FIELDS, CARD_FIELDS, LOAN_FIELDS, TRANSACTION_FIELDS, Field
 
 
-def _tiebreak(alias: str, fields: tuple[Field, ...], key: str, extra: str = "") -> str:
+def tiebreak(alias: str, fields: tuple[Field, ...], key: str, extra: str = "") -> str:
     """Order among rows of one record: greatest values first, NULL lowest; free text doesn't count."""
     cols = [f"{alias}.customer_id"] + [f"{alias}." + ".".join(f.path) for f in fields if f.name not in (
         key, "transaction_description")]
@@ -59,7 +59,7 @@ fact_account_balances AS (
          current_balance, available_balance, interest_earned_ytd, last_activity_date, beneficiaries
   FROM account_records a JOIN par USING (rec_id) WHERE account_id IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY """ + NEWEST + ", "
-    + _tiebreak("a", ACCOUNT_FIELDS, "account_id", "beneficiaries") + """) = 1
+    + tiebreak("a", ACCOUNT_FIELDS, "account_id", "beneficiaries") + """) = 1
 ),
 fact_transactions AS (
   SELECT transaction_id, t.customer_id, p_branch AS branch_id, transaction_type, transaction_date, amount,
@@ -68,21 +68,21 @@ fact_transactions AS (
          processing.settlement_date AS settlement_date, processing.processor AS processor
   FROM txn_records t JOIN par USING (rec_id) WHERE transaction_id IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY """ + NEWEST + ", "
-    + _tiebreak("t", TRANSACTION_FIELDS, "transaction_id") + """) = 1
+    + tiebreak("t", TRANSACTION_FIELDS, "transaction_id") + """) = 1
 ),
 fact_loans AS (
   SELECT loan_id, l.customer_id, p_branch AS branch_id, loan_type, loan_purpose, loan_status, loan_amount,
          outstanding_balance, interest_rate, term_months, emi_amount, missed_payments, origination_fee
   FROM loan_records l JOIN par USING (rec_id) WHERE loan_id IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY """ + NEWEST + ", "
-    + _tiebreak("l", LOAN_FIELDS, "loan_id") + """) = 1
+    + tiebreak("l", LOAN_FIELDS, "loan_id") + """) = 1
 ),
 fact_cards AS (
   SELECT card_id, c.customer_id, p_branch AS branch_id, card_type, status, credit_limit, current_balance,
          available_credit, utilization_pct, due_date, expiry_date
   FROM card_records c JOIN par USING (rec_id) WHERE card_id IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY card_id ORDER BY """ + NEWEST + ", "
-    + _tiebreak("c", CARD_FIELDS, "card_id") + """) = 1
+    + tiebreak("c", CARD_FIELDS, "card_id") + """) = 1
 )
 """)
 
