@@ -20,6 +20,7 @@ from bankmart.plans.silver import Silver, build_silver, customer_elements, feed_
 from bankmart.schema import CUSTOMER_FIELDS
 from bankmart.sources import stage as stage_source
 from bankmart.sources.bronze import BronzeStore, now_utc
+from bankmart.sources.documents import LENIENT
 from bankmart.sources.stage import ntz_literal
 
 BRONZE_OUT = ["id", "index_record_ts", "json_data", "record_count", "json_version", "_stg_file_name",
@@ -37,6 +38,20 @@ def ingest_bronze(spark: SparkSession, stage: str, work: str, load_ts: dt.dateti
     return store.bronze(spark).select(*BRONZE_OUT)
 
 
+def lenient_load(spark: SparkSession, stage: str, work: str) -> DataFrame:
+    """Load the stage with every tolerant parse option on, so that documents strict JSON refuses arrive too."""
+    store = BronzeStore(f"{work}/lenient", LENIENT)
+    store.ingest(spark, stage)
+    return store.bronze(spark).select("_stg_file_name", "_doc_pos", "record_count", "json_data")
+
+
+def bronze_column_rules(spark: SparkSession, stage: str, work: str) -> DataFrame:
+    """How many documents were checked against each column rule of the bronze table, and how many break it."""
+    store = BronzeStore(f"{work}/store")
+    store.ingest(spark, stage)
+    return store.column_checks(spark)
+
+
 def split_rejects(spark: SparkSession, stage: str, work: str) -> DataFrame:
     store = BronzeStore(f"{work}/store")
     store.ingest(spark, stage)

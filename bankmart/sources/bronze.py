@@ -1,11 +1,12 @@
 """The bronze table: one row per valid landed document, with lineage.
 
-A :class:`BronzeStore` lives in one folder of shared storage and holds three
+A :class:`BronzeStore` lives in one folder of shared storage and holds four
 tables, each a folder of ``load=<label>`` parts:
 
 * ``bronze``   id, file time, the document as a variant, customer count,
   version label, file name, load time, MD5 of the file, position in the file.
 * ``rejects``  every refused value with its file, position and reason.
+* ``column_checks`` per load and column rule: rows checked and rows that break it.
 * ``load_log`` one row per file and load: status, rows parsed and loaded,
   first error, load time.  Files already in the log (same path and
   modification time) are not loaded again.
@@ -29,7 +30,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankmart.operators.commits import exists, following, newest, publish
@@ -48,12 +49,32 @@ BRONZE_SCHEMA = (
     "_copy_data_ts timestamp_ntz, _doc_pos bigint"
 )
 REJECT_SCHEMA = "path string, modified_at timestamp_ntz, doc_pos bigint, reason string"
+#: Columns of the bronze table that need a value, and the most characters of its texts.
+REQUIRED = ("id", "index_record_ts", "json_data", "record_count", "json_version")
+MAX_LENGTH = {"json_version": 255, "_stg_file_name": 500, "_stg_file_md5": 64}
+CHECK_SCHEMA = "column_name string, rule string, max_chars bigint, checked bigint, violations bigint"
 LOG_SCHEMA = (
     "path string, modified_at timestamp_ntz, status string, rows_loaded bigint, rows_parsed bigint, "
     "first_error string, last_load_time timestamp_ntz"
 )
 
 
+def column_rules() -> list[tuple[str, str, int | None, Column]]:
+    """(column, rule, limit, whether a bronze row breaks it) of every column rule."""
+    return [*[(c, "not_null", None, F.col(c).isNull()) for c in REQUIRED],
+            *[(c, "max_length", most, F.coalesce(F.length(c) > most, F.lit(False))) for c, most in MAX_LENGTH.items()]]
+
+
+def column_checks(rows: DataFrame) -> DataFrame:
+    """One row per column rule, counted in one pass over candidate bronze rows."""
+    rules = column_rules()
+    counts = rows.agg(F.count(F.lit(1)).alias("checked"), *[F.count_if(broken).alias(f"v{i}") for i, (*_, broken) in enumerate(rules)])
+    return counts.select("checked", F.inline(F.array(*[
+        F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule"), F.lit(most).cast("bigint").alias("max_chars"),
+                 F.col(f"v{i}").alias("violations")) for i, (column, rule, most, _) in enumerate(rules)]))).select(
+        "column_name", "rule", "max_chars", "checked", "violations")
+
+
 def now_utc() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
@@ -94,6 +115,11 @@ class BronzeStore:
     def rejects(self, spark: SparkSession) -> DataFrame:
         return self._read(spark, "rejects", REJECT_SCHEMA)
 
+    def column_checks(self, spark: SparkSession) -> DataFrame:
+        """Rows checked and rows that break each column rule, over all loads."""
+        return self._read(spark, "column_checks", CHECK_SCHEMA).groupBy("column_name", "rule", "max_chars").agg(
+            F.sum("checked").alias("checked"), F.sum("violations").alias("violations"))
+
     def load_log(self, spark: SparkSession) -> DataFrame:
         return self._read(spark, "load_log", LOG_SCHEMA)
 
@@ -126,10 +152,9 @@ class BronzeStore:
          .write.mode("overwrite").parquet(f"{work}/files"))
         listed = spark.read.parquet(f"{work}/files")
         split_documents(contents.join(listed, file, "left_semi"), self.fmt).write.mode("overwrite").parquet(f"{work}/docs")
-        docs = spark.read.parquet(f"{work}/docs")
-        valid = docs.where(F.col("reason").isNull())
         stamp = ntz_literal(load_ts)
-        bronze = valid.select(
+        rows = spark.read.parquet(f"{work}/docs").select(
+            "path", "modified_at", "doc_pos", "reason",
             F.xxhash64("path", "modified_at", "doc_pos").alias("id"),
             F.col("modified_at").alias("index_record_ts"),
             "json_data",
@@ -141,6 +166,12 @@ class BronzeStore:
             stamp.alias("_copy_data_ts"),
             F.col("doc_pos").alias("_doc_pos"),
         )
+        column_checks(rows.where("reason IS NULL OR reason NOT IN ('not_utf8', 'parse')")).write.mode("overwrite").parquet(
+            f"{self.path(spark, 'column_checks')}/load={label}")
+        # What the splitter refused keeps its reason; other rows name the first column rule that they break.
+        docs = rows.withColumn("reason", F.coalesce("reason", *[
+            F.when(broken, F.lit(f"{rule}:{column}")) for column, rule, _, broken in column_rules()]))
+        bronze = docs.where(F.col("reason").isNull()).select(*BRONZE_COLUMNS)
         part = f"{self.path(spark, 'bronze')}/load={label}"
         bronze.write.mode("overwrite").parquet(part)
         self._refuse_taken_ids(spark, spark.read.parquet(part))

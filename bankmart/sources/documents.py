@@ -6,8 +6,7 @@ read and splits line-wise otherwise, so the split is a small per-file helper
 run with ``mapInPandas``: it decodes the bytes as strict UTF-8, walks the
 top-level values with the standard library's C-accelerated JSON scanner, and
 emits one row per value with its position, text and verdict.  Spark then
-parses the accepted texts into variants (``try_parse_json``), which also
-rejects duplicate keys and leading zeros.
+parses the texts into variants (``try_parse_json``).
 
 Verdicts, first that applies: ``not_utf8`` (one row per file, no position),
 ``parse`` (the failing value; nothing after it in that file is read),
@@ -46,12 +45,29 @@ class JsonFormat:
 
     ``strip_outer_array`` makes each element of a top-level array its own
     document (positions count elements); ``compression`` is ``"none"`` or
-    ``"auto"`` (gzip detected from its magic bytes).  Duplicate keys, leading
-    zeros, NaN and invalid UTF-8 are always refused.
+    ``"auto"`` (gzip detected from its magic bytes).  The other options accept
+    what is refused without them: ``allow_duplicate`` keeps the last value of a
+    repeated key, ``enable_octal`` reads whole numbers with leading zeros as
+    octal, ``ignore_utf8_errors`` puts U+FFFD in place of invalid bytes.
+    ``strip_null_values`` removes null fields and array elements at any depth.
+    Documents that an option rewrites hold fractions in double precision.
     """
 
     strip_outer_array: bool = False
     compression: str = "none"
+    strip_null_values: bool = False
+    allow_duplicate: bool = False
+    enable_octal: bool = False
+    ignore_utf8_errors: bool = False
+
+
+#: Every option that accepts more than strict JSON.
+LENIENT = JsonFormat(strip_outer_array=True, strip_null_values=True, allow_duplicate=True, enable_octal=True,
+                     ignore_utf8_errors=True)
+
+#: A string, which is skipped, or a number.
+_STRING_OR_NUMBER = re.compile(r'"(?:[^"\\]|\\.)*+"|-?[0-9][0-9.eE+-]*+', re.S)
+_OCTAL = re.compile("-?0[0-7]+")
 
 
 class _Rejected(ValueError):
@@ -71,9 +87,23 @@ def _constant(name: str) -> float:
     raise _Rejected(f"non-standard constant {name}")
 
 
-def split_text(text: str, strip_outer_array: bool = False) -> Iterator[tuple[int, str | None, str | None, int | None]]:
+def _octal_read(text: str) -> str:
+    return _STRING_OR_NUMBER.sub(lambda m: str(int(m[0], 8)) if _OCTAL.fullmatch(m[0]) else m[0], text)
+
+
+def _without_nulls(value: object) -> object:
+    if isinstance(value, dict):
+        return {k: _without_nulls(v) for k, v in value.items() if v is not None}
+    if isinstance(value, list):
+        return [_without_nulls(v) for v in value if v is not None]
+    return value
+
+
+def split_text(text: str, fmt: JsonFormat = JsonFormat()) -> Iterator[tuple[int, str | None, str | None, int | None]]:
     """Yield (position, document text, reason, record_count) for each top-level value."""
-    decoder = json.JSONDecoder(object_pairs_hook=_pairs, parse_constant=_constant)
+    decoder = json.JSONDecoder(object_pairs_hook=None if fmt.allow_duplicate else _pairs, parse_constant=_constant)
+    rewritten = fmt.allow_duplicate or fmt.strip_null_values
+    text = _octal_read(text) if fmt.enable_octal else text
     i, n, pos = 0, len(text), 0
     while True:
         i = _WS.match(text, i).end()
@@ -81,25 +111,24 @@ def split_text(text: str, strip_outer_array: bool = False) -> Iterator[tuple[int
             return
         try:
             value, end = decoder.raw_decode(text, i)
+            value = _without_nulls(value) if fmt.strip_null_values else value
+            opened = fmt.strip_outer_array and isinstance(value, list)
+            found = [(v, json.dumps(v) if opened or rewritten else text[i:end]) for v in (value if opened else [value])]
         except (ValueError, RecursionError):
             yield pos, None, "parse", None
             return
-        if strip_outer_array and isinstance(value, list):
-            for element in value:
-                yield (pos, *_verdict(element, json.dumps(element, ensure_ascii=False)))
-                pos += 1
-            i = end
-            continue
-        yield (pos, *_verdict(value, text[i:end]))
-        i, pos = end, pos + 1
+        for document, written in found:
+            yield (pos, written, *_verdict(document))
+            pos += 1
+        i = end
 
 
-def _verdict(value: object, text: str) -> tuple[str | None, str | None, int | None]:
+def _verdict(value: object) -> tuple[str | None, int | None]:
     if not isinstance(value, dict):
-        return None, "not_object", None
+        return "not_object", None
     if not isinstance(value.get("customers"), list):
-        return None, "no_customers", None
-    return text, None, len(value["customers"])
+        return "no_customers", None
+    return None, len(value["customers"])
 
 
 def _splitter(fmt: JsonFormat):
@@ -111,11 +140,11 @@ def _splitter(fmt: JsonFormat):
                 if fmt.compression == "auto" and raw[:2] == b"\x1f\x8b":
                     raw = gzip.decompress(raw)
                 try:
-                    text = raw.decode("utf-8")
+                    text = raw.decode("utf-8", "replace" if fmt.ignore_utf8_errors else "strict")
                 except UnicodeDecodeError:
                     rows.append((path, mtime, md5, None, None, "not_utf8", None))
                     continue
-                for pos, doc, reason, count in split_text(text, fmt.strip_outer_array):
+                for pos, doc, reason, count in split_text(text, fmt):
                     rows.append((path, mtime, md5, pos, doc, reason, count))
             yield pd.DataFrame(rows, columns=["path", "modified_at", "md5", "doc_pos", "doc", "reason",
                                               "record_count"])
@@ -125,10 +154,11 @@ def _splitter(fmt: JsonFormat):
 def split_documents(files: DataFrame, fmt: JsonFormat = JsonFormat()) -> DataFrame:
     """Documents and refusals of files with columns path, modified_at, md5, content.
 
-    Accepted documents get ``json_data`` (variant); a text Spark cannot parse
-    as strict JSON is refused with reason ``parse``.
+    Every value that parses gets ``json_data`` (variant), refused ones too; a
+    text Spark cannot parse as strict JSON is refused with reason ``parse``.
     """
     docs = files.select("path", "modified_at", "md5", "content").mapInPandas(_splitter(fmt), DOC_SCHEMA)
-    parsed = docs.withColumn("json_data", F.when(F.col("reason").isNull(), F.try_parse_json("doc")))
-    reason = F.when(F.col("reason").isNull() & F.col("json_data").isNull(), F.lit("parse")).otherwise(F.col("reason"))
-    return parsed.withColumn("reason", reason).drop("doc")
+    parsed = docs.withColumn("json_data", F.try_parse_json("doc"))
+    failed = F.col("doc").isNotNull() & F.col("json_data").isNull()
+    return (parsed.withColumn("reason", F.when(failed, F.lit("parse")).otherwise(F.col("reason")))
+            .withColumn("record_count", F.when(~failed, F.col("record_count"))).drop("doc"))

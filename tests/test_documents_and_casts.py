@@ -1,11 +1,12 @@
 """Splitting landed files into documents, and typed conversion of fields."""
 
+import json
 
 import pytest
 from pyspark.sql import functions as F
 
 from bankmart.functions.casts import field_sql, whole_number_sql
-from bankmart.sources.documents import split_text
+from bankmart.sources.documents import LENIENT, JsonFormat, split_text
 
 
 def test_split_several_layouts():
@@ -71,14 +72,14 @@ def test_whole_number_sql_on_nested_paths(spark):
 
 def test_outer_array_policy():
     text = '[{"customers": []}, {"customers": [1]}, 3] {"customers": []}'
-    got = [(p, r, n) for p, _, r, n in split_text(text, strip_outer_array=True)]
+    got = [(p, r, n) for p, _, r, n in split_text(text, JsonFormat(strip_outer_array=True))]
     assert got == [(0, None, 0), (1, None, 1), (2, "not_object", None), (3, None, 0)]
 
 
 def test_gzip_files_with_auto_compression(spark):
     import gzip
 
-    from bankmart.sources.documents import JsonFormat, split_documents
+    from bankmart.sources.documents import split_documents
 
     # Made-up file content.
     body = gzip.compress(b'{"customers": [{"customer_id": "C1"}]}')
@@ -97,3 +98,22 @@ def test_get_int_sql_function(spark):
     got = spark.sql("SELECT get_int(parse_json('41.5')), get_int(parse_json('\"41\"')), "
                     "get_int(parse_json('true'))").first()
     assert tuple(got) == (42, 41, None)
+
+
+# Made-up texts that strict JSON refuses.
+@pytest.mark.parametrize("option,text,document", [
+    ("allow_duplicate", '{"customers": [], "a": {"b": 1, "b": 2}}', {"customers": [], "a": {"b": 2}}),
+    ("enable_octal", '{"customers": [041, -017, 10.05, 1e05, "041 \\" 07"]}', {"customers": [33, -15, 10.05, 1e5, '041 " 07']}),
+    ("strip_null_values", '{"customers": [null, {"a": null, "b": [null]}]}', {"customers": [{"b": []}]}),
+])
+def test_parse_options(option, text, document):
+    [(_, written, reason, count)] = split_text(text, JsonFormat(**{option: True}))
+    assert json.loads(written) == document and reason is None and count == len(document["customers"])
+    if option != "strip_null_values":
+        assert [r for _, _, r, _ in split_text(text)] == ["parse"]
+
+
+def test_all_options_together():
+    text = '[{"customers": [1]}, null, 7, [{"customers": []}]] {"customers": null} {"customers": [08]} {"customers": []}'
+    assert [(p, r, n) for p, _, r, n in split_text(text, LENIENT)] == [
+        (0, None, 1), (1, "not_object", None), (2, "not_object", None), (3, "no_customers", None), (4, "parse", None)]

@@ -8,6 +8,7 @@ import pytest
 
 from bankmart import landing
 from bankmart.sources.bronze import BronzeStore
+from bankmart.sources.documents import LENIENT
 
 # Made-up deliveries: invented bank, customers and values.
 GOOD = b'{"bank": "Test Bank", "customers": [{"customer_id": "C1", "age": 41.5, "accounts": [{"account_id": "A1"}]}]}'
@@ -111,3 +112,25 @@ def test_reports_over_stored_gold(spark, stage, tmp_path):
     k = reports.kpi_summary(lake).first()
     assert k.total_customers == 4 and k.total_accounts == 1
     assert spark.sql("SELECT total_customers FROM kpi_summary").first()[0] == 4
+
+
+def test_column_rules(spark, stage, tmp_path):
+    store = BronzeStore(str(tmp_path / "ruled"), version="v" * 256)
+    store.ingest(spark, stage)
+    checks = {(r.column_name, r.rule): (r.max_chars, r.checked, r.violations) for r in store.column_checks(spark).collect()}
+    assert len(checks) == 8
+    assert checks["json_version", "max_length"] == (255, 8, 8)
+    assert checks["record_count", "not_null"] == (None, 8, 2)
+    assert checks["json_data", "not_null"] == (None, 8, 0)
+    assert store.bronze(spark).count() == 0
+    reasons = [r.reason for r in store.rejects(spark).collect()]
+    assert reasons.count("max_length:json_version") == 6 and reasons.count("not_object") == 2
+
+
+def test_lenient_load(spark, stage, tmp_path):
+    strict = BronzeStore(str(tmp_path / "strict"))
+    lenient = BronzeStore(str(tmp_path / "lenient"), LENIENT)
+    strict.ingest(spark, stage)
+    lenient.ingest(spark, stage)
+    files = lambda store: {r._stg_file_name for r in store.bronze(spark).collect()}
+    assert files(lenient) - files(strict) == {"in/dup.json", "in/bad.json", "in/arr.json"} and files(strict) < files(lenient)
