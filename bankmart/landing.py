@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from bankmart.functions.casts import convert_sql, present_sql, whole_number_sql
 from bankmart.plans import audit, quality
 from bankmart.plans.gold import Gold
-from bankmart.plans.silver import Silver, build_silver, customer_elements, feed_from_silver
+from bankmart.plans.silver import Silver, build_silver, customer_elements, feed_from_silver, wide_row_counts
 from bankmart.schema import CUSTOMER_FIELDS
 from bankmart.sources import stage as stage_source
 from bankmart.sources.bronze import BronzeStore, now_utc
@@ -84,6 +84,13 @@ def latest_file_wide(spark: SparkSession, stage: str, work: str) -> DataFrame:
     return audit.latest_file_wide(ingest_bronze(spark, stage, work))
 
 
+def silver_wide_weights(spark: SparkSession, stage: str, work: str) -> DataFrame:
+    """Rows of the as-written flat table per customer of the documents that it keeps."""
+    bronze = ingest_bronze(spark, stage, work)
+    kept = audit.latest_file_wide(bronze).select("index_record_ts", "_stg_file_name", "_doc_pos")
+    return wide_row_counts(bronze.join(kept, kept.columns, "left_semi"))
+
+
 def silver(spark: SparkSession, stage: str, work: str, on_cast_error: str = "null") -> Silver:
     return build_silver(ingest_bronze(spark, stage, work), on_cast_error)
 

@@ -144,3 +144,30 @@ def feed_from_silver(silver: Silver) -> Feed:
         loans=child(silver.loans, "loan_pos"),
         cards=child(silver.cards, "card_pos"),
     )
+
+
+def wide_row_counts(bronze: DataFrame) -> DataFrame:
+    """Rows that each customer would have in the as-written flat table, from the lengths of its arrays.
+
+    An empty or missing array still leaves one row, as does a document without customers.
+    """
+    def length(array: F.Column) -> F.Column:
+        return F.greatest(F.size(array), F.lit(0)).cast("bigint")
+
+    def elements(parent: F.Column | str, path: str) -> F.Column:
+        return F.try_variant_get(parent, f"$.{path}", "array<variant>")
+
+    def children(entity: str) -> F.Column:
+        return elements("c", CHILD_ARRAYS[entity][0])
+
+    one = F.lit(1).cast("bigint")
+    per_account = F.transform(children("accounts"), lambda a: F.greatest(one, length(elements(a, "beneficiaries"))))
+    counted = bronze.select(
+        "_stg_file_name", "_doc_pos", F.posexplode_outer(elements("json_data", "customers")).alias("cust_pos", "c"),
+    ).select(
+        "_stg_file_name", "_doc_pos", F.col("cust_pos").cast("bigint").alias("cust_pos"),
+        F.try_variant_get("c", "$.customer_id", "string").alias("customer_id"),
+        F.coalesce(F.aggregate(per_account, F.lit(0).cast("bigint"), lambda total, n: total + n), F.lit(0)).alias("account_rows"),
+        *[length(children(entity)).alias(entity) for entity in ("transactions", "loans", "cards")])
+    return counted.withColumn("silver_rows", F.greatest("account_rows", one) * F.greatest("transactions", one)
+                              * F.greatest("loans", one) * F.greatest("cards", one))

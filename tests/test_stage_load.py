@@ -134,3 +134,15 @@ def test_lenient_load(spark, stage, tmp_path):
     lenient.ingest(spark, stage)
     files = lambda store: {r._stg_file_name for r in store.bronze(spark).collect()}
     assert files(lenient) - files(strict) == {"in/dup.json", "in/bad.json", "in/arr.json"} and files(strict) < files(lenient)
+
+
+def test_rows_of_the_flat_table(spark, tmp_path):
+    # Made-up customers: one with every kind of array, one with none.
+    full = (b'{"customers": [{"customer_id": "C1", "accounts": [{"beneficiaries": [{}, {}, {}]}, {"beneficiaries": null}, {}],'
+            b' "transactions": [{}, {}], "loans": [], "credit_cards": [{}, {}, {}]}, {"accounts": null}]}')
+    when = dt.datetime(2024, 1, 1)
+    stage = make_stage(str(tmp_path / "stage"), {
+        "a.json": (GOOD, when), "b.json": (full, when), "c.json": (b'{"customers": []}', when + dt.timedelta(days=1))})
+    rows = landing.silver_wide_weights(spark, stage, str(tmp_path / "work")).collect()
+    assert {tuple(r) for r in rows} == {
+        ("b.json", 0, 0, "C1", 5, 2, 0, 3, 30), ("b.json", 0, 1, None, 0, 0, 0, 0, 1), ("c.json", 0, None, None, 0, 0, 0, 0, 1)}
