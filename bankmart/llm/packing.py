@@ -13,7 +13,6 @@ and no task or driver ever holds them.
 
 from __future__ import annotations
 
-import zlib
 from collections import defaultdict
 from collections.abc import Mapping
 
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankmart.llm.bpe import encoder
-from bankmart.operators.lineage import cut_lineage
+from bankmart.session import new_workspace
 
 #: Slices in which pieces of one length are numbered, so that a very common length is many tasks' work.
 SLICES = 1024
@@ -98,21 +97,20 @@ def best_fit_decreasing(counts: Mapping[int, int], window: int) -> list[tuple[in
 
 def token_pieces(path: str, window: int, end: int):
     """A column function from text to its token count and its pieces, cut at full windows."""
-    @F.arrow_udf("doc_tokens bigint, pieces array<struct<start: bigint, length: int, ids_crc32: bigint>>")
+    @F.arrow_udf("doc_tokens bigint, pieces array<struct<start: bigint, length: int, ids: array<int>>>")
     def pieces(texts: pa.Array) -> pa.Array:
-        totals, starts, lengths, checks, offsets = [], [], [], [], [0]
+        tokens, totals, starts, lengths, offsets = [np.empty(0, np.int32)], [], [], [], [0]
         for ids in encoder(path).encode(texts.to_pylist()):
-            ids = np.append(ids, end).astype("<u4")
-            totals.append(len(ids))
-            for start in range(0, len(ids), window):
-                part = ids[start:start + window]
+            tokens.append(np.append(ids, end).astype(np.int32))
+            total = len(tokens[-1])
+            totals.append(total)
+            for start in range(0, total, window):
                 starts.append(start)
-                lengths.append(len(part))
-                checks.append(zlib.crc32(part.tobytes()))
+                lengths.append(min(window, total - start))
             offsets.append(len(starts))
+        ids = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *lengths]), pa.int32()), pa.array(np.concatenate(tokens)))
         parts = pa.StructArray.from_arrays(
-            [pa.array(starts, pa.int64()), pa.array(lengths, pa.int32()), pa.array(checks, pa.int64())],
-            ["start", "length", "ids_crc32"])
+            [pa.array(starts, pa.int64()), pa.array(lengths, pa.int32()), ids], ["start", "length", "ids"])
         return pa.StructArray.from_arrays(
             [pa.array(totals, pa.int64()), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), parts)],
             ["doc_tokens", "pieces"])
@@ -121,23 +119,29 @@ def token_pieces(path: str, window: int, end: int):
 
 
 def packed(documents: DataFrame, path: str, window: int = 1024, end: int = 0) -> DataFrame:
-    """One row per piece: its document, place in it, and its sequence and offset there.
+    """One row per piece: its document, place in it and tokens, and its sequence and offset there.
 
-    Every document is followed by the token ``end``; a missing or empty text is
-    that token alone.  Repeated rows are packed as often as they occur.  Other
-    columns are ignored, and no documents give no rows.
+    The ``ids`` of the pieces of one sequence, in the order of their offsets,
+    are the tokens of that sequence.  Every document is followed by the token
+    ``end``; a missing or empty text is that token alone.  Repeated rows are
+    packed as often as they occur.  Other columns are ignored, and no documents
+    give no rows.
     """
-    pieces = cut_lineage(
-        documents.select("doc_id", token_pieces(path, window, end)("text").alias("t"))
-        .select("doc_id", "t.doc_tokens", F.inline("t.pieces"))
-        .withColumn("slice", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(SLICES)).cast("int")))
+    spark = documents.sparkSession
+    # Stored by column: counting the lengths does not read the tokens.
+    folder = new_workspace(spark, "pieces")
+    (documents.select("doc_id", token_pieces(path, window, end)("text").alias("t"))
+     .select("doc_id", "t.doc_tokens", F.inline("t.pieces"))
+     .withColumn("slice", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(SLICES)).cast("int"))
+     .write.parquet(folder))
+    pieces = spark.read.parquet(folder)
     # At most SLICES rows for each length up to the window.
     slices = pieces.groupBy("length", "slice").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("length").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = slices.select("length", "slice", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
     counts = {row["length"]: row["n"] for row in slices.groupBy("length").agg(F.sum("n").alias("n")).collect()}
-    plan = documents.sparkSession.createDataFrame(best_fit_decreasing(counts, window), PLACEMENT)
-    within = Window.partitionBy("length", "slice").orderBy("doc_id", "start", "ids_crc32")
+    plan = spark.createDataFrame(best_fit_decreasing(counts, window), PLACEMENT)
+    within = Window.partitionBy("length", "slice").orderBy("doc_id", "start", "ids")
     ranked = (pieces.withColumn("nth", F.row_number().over(within) - 1).join(starts, ["length", "slice"])
               .withColumn("rank", F.col("before") + F.col("nth")))
     # The plan depends on the lengths that occur, not on how many pieces there are.
@@ -145,6 +149,6 @@ def packed(documents: DataFrame, path: str, window: int = 1024, end: int = 0) ->
         (F.col("rank") >= F.col("first_rank")) & (F.col("rank") < F.col("first_rank") + F.col("pieces")))
     nth = F.col("rank") - F.col("first_rank")
     return placed.select(
-        "doc_id", "start", F.col("length").cast("bigint").alias("length"), "ids_crc32", "doc_tokens",
+        "doc_id", "start", F.col("length").cast("bigint").alias("length"), "ids", "doc_tokens",
         (F.col("first_sequence") + F.floor(nth / F.col("per_sequence"))).cast("bigint").alias("sequence_id"),
         (F.col("first_offset") + (nth % F.col("per_sequence")) * F.col("length")).cast("bigint").alias("offset"))

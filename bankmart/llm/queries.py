@@ -8,7 +8,11 @@ folder that the environment variable TOKENIZER_DIR names on every machine.
 from __future__ import annotations
 
 import os
+import zlib
+from collections.abc import Callable
+from itertools import pairwise
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,9 +64,20 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return embeddings.near_duplicates(_read(spark, folder, "embeddings"), threshold=0.9)
 
 
+def _ids_crc32() -> Callable[[str], Column]:
+    """A column function from a list of tokens to their CRC-32, as little-endian numbers of four bytes."""
+    @F.arrow_udf("bigint")
+    def checks(ids: pa.Array) -> pa.Array:
+        values = ids.values.to_numpy().astype("<u4")
+        return pa.array([zlib.crc32(values[start:end]) for start, end in pairwise(ids.offsets.to_pylist())], pa.int64())
+
+    return checks
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Where every piece of every document lies in the training sequences."""
-    return packing.packed(_read(spark, folder, "documents"), _vocabulary("byte_bpe_50k.json"), window=1024, end=0)
+    """Where every piece of every document lies in the training sequences, with a digest of its tokens."""
+    pieces = packing.packed(_read(spark, folder, "documents"), _vocabulary("byte_bpe_50k.json"), window=1024, end=0)
+    return pieces.select("doc_id", "start", "length", _ids_crc32()("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,9 @@ def test_stages_keep_columns_and_pack_what_is_left(spark, data_root):
         kept = spark.createDataFrame(stage(spark, docs, folder).toArrow())
         assert kept.columns == documents.columns and 0 < kept.count() <= docs.count()
         docs = kept
-    assert corpus_pipeline.STAGES[-1][1](spark, docs, folder).select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+    packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
+    assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+    assert packed.where("size(ids) = length").count() == packed.count()
 
 
 def test_one_row_of_each_group_stays(spark):

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 import xxhash
 from tokenizers import Tokenizer
 
-from bankmart.llm import (bpe, embeddings, forced, langid, packing, pii, quality_model, quality_rules, sharding, simhash,
-                          tagger, token_counts)
+from bankmart.llm import (bpe, embeddings, forced, langid, packing, pii, quality_model, quality_rules, queries, sharding,
+                          simhash, tagger, token_counts)
 
 SCHEMA = "doc_id bigint, text string, lang string, length string, label string, _key string"
 ODD = ["", None, " \n\t ", "a", "A.", "'s 'll don't 12½ ''x", "ΑΣ İ é \x1c\x85 日本 😀", "<|endoftext|>x<|startoftext|>",
@@ -87,7 +87,7 @@ def test_packing_holds_every_token_once(docs, texts, none):
     for row in rows:
         ids = [*library.encode(texts[row.doc_id] or "", add_special_tokens=False).ids, 0]
         assert row.doc_tokens == len(ids)
-        assert row.ids_crc32 == zlib.crc32(np.array(ids[row.start:row.start + row.length], "<u4").tobytes())
+        assert row.ids == ids[row.start:row.start + row.length] and len(row.ids) == row.length
         sequences[row.sequence_id].append((row.offset, row.length))
         lengths[row.doc_id] += row.length
     for pieces in sequences.values():
@@ -96,6 +96,15 @@ def test_packing_holds_every_token_once(docs, texts, none):
     assert lengths[0] == 1 and packing.packed(none, path).count() == 0
 
 
+def test_packing_digests_are_those_of_the_tokens(spark, docs, texts, scratch):
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    library, rows = Tokenizer.from_file(vocabulary("byte_bpe_50k.json")), queries.packed_documents(spark, scratch).collect()
+    assert {row.doc_id for row in rows} == set(range(len(texts)))
+    for row in rows:
+        ids = [*library.encode(texts[row.doc_id] or "", add_special_tokens=False).ids, 0]
+        assert row.ids_crc32 == zlib.crc32(np.array(ids[row.start:row.start + row.length], "<u4").tobytes())
+
+
 def test_packing_plan_equals_placing_pieces_one_by_one():
     random = np.random.default_rng(1)
     for _ in range(30):
