@@ -86,8 +86,14 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard and slot of every document."""
-    return sharding.sharded(_read(spark, folder, "documents"), shards=8)
+    """The shard and slot of every document, with its size in bytes and one, and the CRC-32 of its text.
+
+    A missing text has size 1.
+    """
+    text = F.coalesce("text", F.lit(""))
+    return sharding.sharded(_read(spark, folder, "documents"), shards=8).select(
+        "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:

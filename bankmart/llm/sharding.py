@@ -25,10 +25,11 @@ def row_numbers(rows: DataFrame, columns: list[str]) -> DataFrame:
     Equal rows are counted first and spread out at the end, so a row repeated
     any number of times is one row in every shuffle.
     """
-    distinct = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies")).withColumn(
-        "_bucket", F.pmod(F.xxhash64(*columns), F.lit(BUCKETS)))
+    bucket = F.pmod(F.xxhash64(*columns), F.lit(BUCKETS)).alias("_bucket")
+    distinct = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies")).select("*", bucket)
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (distinct.groupBy("_bucket").agg(F.sum("_copies").alias("_rows"))
+    # Counted over the rows themselves, so that only bucket numbers are shuffled for it.
+    starts = (rows.groupBy(bucket).agg(F.count(F.lit(1)).alias("_rows"))
               .select("_bucket", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start")))
     within = Window.partitionBy("_bucket").orderBy(*columns).rowsBetween(Window.unboundedPreceding, -1)
     first = distinct.withColumn("_within", F.coalesce(F.sum("_copies").over(within), F.lit(0)))
@@ -71,18 +72,14 @@ def permuted(spark, number: Column, count: int, seed: int = 0) -> Column:
 
 
 def sharded(documents: DataFrame, shards: int = 8, seed: int = 0) -> DataFrame:
-    """``doc_id``, size in bytes and one, CRC-32 of the text, law, shard and slot of every document.
+    """All columns of every document, with its ``shard`` and its ``slot`` there.
 
-    Shards differ by at most one row.  A missing text has size 1.  The result
-    depends on the rows alone, not on their order or partitions; repeated rows
-    each get a place; other columns are ignored.
+    Shards differ by at most one row.  The result depends on the rows alone,
+    not on their order or partitions; repeated rows each get a place.  All
+    columns must be of types that Spark can sort.
     """
-    text = F.coalesce("text", F.lit(""))
-    rows = documents.select("doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"),
-                            F.crc32(text.cast("binary")).alias("text_crc32"))
-    numbered = row_numbers(rows, ["doc_id", "size", "text_crc32"])
+    numbered = row_numbers(documents, documents.columns)
     place = permuted(documents.sparkSession, F.col("row_number"), documents.count(), seed)
     return numbered.withColumn("_place", place).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"),
-        (F.col("_place") % shards).cast("int").alias("shard"),
-        F.floor(F.col("_place") / shards).cast("bigint").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+        *documents.columns, (F.col("_place") % shards).cast("int").alias("shard"),
+        F.floor(F.col("_place") / shards).cast("bigint").alias("slot"))

@@ -192,13 +192,29 @@ def test_shards_are_even_and_repeatable(docs, texts, none):
     slots = defaultdict(list)
     for row in rows:
         slots[row.shard].append(row.slot)
-        assert row.text_crc32 == zlib.crc32((texts[row.doc_id] or "").encode())
+    assert Counter(row[:-2] for row in rows) == Counter(map(tuple, docs.collect()))
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1 and len(rows) == len(texts) + 1
     assert sorted(rows) == sorted(sharding.sharded(docs.repartition(7), shards=5).collect())
     assert sharding.sharded(none).count() == 0
 
 
+def test_shards_hold_whole_rows_that_share_id_and_text(spark):
+    rows = [(None, "same text", lang) for lang in ("en", "de", None, "en")]
+    found = sharding.sharded(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), shards=2).collect()
+    assert Counter((r.doc_id, r.text, r.lang) for r in found) == Counter(rows)
+    assert sorted((r.shard, r.slot) for r in found) == [(0, 0), (0, 1), (1, 0), (1, 1)]
+
+
+def test_shard_digests_are_those_of_the_texts(spark, docs, texts, scratch):
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    rows = queries.document_shards(spark, scratch).collect()
+    assert len(rows) == len(texts) + 1
+    for row in rows:
+        text = (texts[row.doc_id] or "").encode()
+        assert (row.size, row.text_crc32) == (len(text) + 1, zlib.crc32(text))
+
+
 @pytest.mark.parametrize("count", [1, 2, 3, 10, 97, 1000])
 def test_the_shuffle_is_a_permutation(spark, count):
     numbers = spark.range(count).withColumn("p", sharding.permuted(spark, F.col("id"), count))
