@@ -13,6 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bankmart.llm import langid
+
 #: White space that separates words.
 BLANKS = r"[\x20\x09-\x0D]+"
 
@@ -23,6 +25,8 @@ STOP_WORDS = (
     "le", "la", "les", "de", "et", "un", "une", "est", "que", "dans", "des", "pour", "en",
     "el", "los", "las", "y", "por", "con", "se", "del", "una", "no",
 )
+#: The languages that these words are from; texts in others are not expected to hold any.
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 
 #: (measure, least, most, words from which it applies)
 THRESHOLDS = (
@@ -105,21 +109,45 @@ def base_failed(m: Column) -> Column:
     return (m["n_words"] < 50) | (m["n_repeat_words"] * 100 > m["n_words"] * 50)
 
 
-def verdict(m: Column, thresholds: tuple = THRESHOLDS) -> Column:
-    """Whether the measures pass the base rule and every threshold that applies."""
+def without_stop_words(text: Column, lang: Column) -> Column:
+    """Whether a text is in a language that ``STOP_WORDS`` does not cover.
+
+    Its letters count for more than ``lang``: a text mostly in other letters
+    than Latin ones is in none of the covered languages.  A text without
+    letters is in no language.
+    """
+    covered = F.lower(F.regexp_extract(lang, "^[A-Za-z]+", 0)).isin(*STOP_WORD_LANGUAGES)
+    others = F.regexp_count(text, F.lit(r"[\p{L}&&[^\p{IsLatin}]]"))
+    return text.rlike(r"\p{L}") & (~F.coalesce(covered, F.lit(False)) | (2 * others > F.regexp_count(text, F.lit(r"\p{L}"))))
+
+
+def verdict(m: Column, text: Column, lang: Column, thresholds: tuple = THRESHOLDS) -> Column:
+    """Whether the measures of a text pass the base rule and every threshold that applies to it."""
     ratios, kept = _ratios(m), ~base_failed(m)
     for name, least, most, from_words in thresholds:
-        kept = kept & ((m["n_words"] < from_words) | ratios[name].between(least, most))
+        passed = (m["n_words"] < from_words) | ratios[name].between(least, most)
+        kept = kept & (passed | without_stop_words(text, lang) if name == "stop_word_share" else passed)
     return kept
 
 
+def _languages(documents: DataFrame) -> Column:
+    """``lang``, and where it is missing the language learned from the labelled documents."""
+    if documents.where("lang IS NULL").isEmpty():
+        return F.col("lang")
+    known = langid.language(langid.trained(documents))
+    return F.coalesce("lang", known(F.when(F.col("lang").isNull(), F.col("text")))["lang_pred"])
+
+
 def assessed(documents: DataFrame, thresholds: tuple = THRESHOLDS) -> DataFrame:
     """``doc_id``, the counts, ``base_failed`` and ``kept`` of every document.
 
-    A missing or empty text has no words and fails.  Repeated rows each get a
-    row; other columns are ignored.
+    A missing or empty text has no words and fails.  ``lang`` tells whether
+    stop words are expected; where it is missing, it is learned from the
+    labelled documents.  An unlabelled text in Latin letters whose language no
+    document is labelled with is taken for the most similar one.  Repeated rows
+    each get a row; other columns are ignored.
     """
-    m = F.col("m")
-    return (documents.select("doc_id", measures(F.coalesce("text", F.lit(""))).alias("m"))
+    m, text = F.col("m"), F.coalesce("text", F.lit(""))
+    return (documents.select("doc_id", text.alias("text"), _languages(documents).alias("lang"), measures(text).alias("m"))
             .select("doc_id", *[m[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
-                    base_failed(m).alias("base_failed"), verdict(m, thresholds).alias("kept")))
+                    base_failed(m).alias("base_failed"), verdict(m, F.col("text"), F.col("lang"), thresholds).alias("kept")))

@@ -25,7 +25,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_running_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that break a quality rule."""
-    return docs.where(quality_rules.verdict(quality_rules.measures(F.coalesce("text", F.lit("")))))
+    text = F.coalesce("text", F.lit(""))
+    return docs.where(quality_rules.verdict(quality_rules.measures(text), text, F.col("lang")))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 import xxhash
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from bankmart.llm import (bpe, embeddings, forced, langid, packing, pii, quality_model, quality_rules, queries, sharding,
                           simhash, tagger, token_counts)
 
@@ -234,6 +235,23 @@ def test_quality_rules(docs, texts):
         assert not (row.base_failed and row.kept)
 
 
+def test_stop_words_are_expected_only_where_they_are_known(spark):
+    random = np.random.default_rng(5)
+    russian = "река камень мост жёлтый вода город и в на под старый дом идёт человек утром".split()
+    finnish = "joki kivi silta keltainen vesi kaupunki ja on alla vanha talo kulkee ihminen aamulla".split()
+    salad = "river stone bridge yellow water town under old house walks person morning".split()
+    numbers = [str(n) for n in range(100, 900)]
+    cases = [(russian, "ru", True), (russian, None, True), (russian, "en", True), (finnish, "fi", True), (finnish, None, True),
+             (salad, "en", False), (salad, "en-GB", False), (salad, None, False), (numbers, "ru", False), (numbers, None, False),
+             (WORDS["en"], "en", True), (WORDS["en"], None, True)]
+    rows = [(i, " ".join(random.choice(words, 80)), lang) for i, (words, lang, _) in enumerate(cases)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    assert {r.doc_id: r.kept for r in quality_rules.assessed(docs).collect()} == {i: kept for i, (*_, kept) in enumerate(cases)}
+    labelled = docs.where("lang IS NOT NULL")
+    assert {r.doc_id for r in corpus_pipeline.keep_running_text(spark, labelled, "").collect()} == {
+        i for i, (_, lang, kept) in enumerate(cases) if lang and kept}
+
+
 def test_languages_of_new_and_mixed_texts(spark, none):
     random = np.random.default_rng(4)
     rows = [(i, sentence(random, lang, 80), lang, "", "", "") for i in range(20) for lang in ("en", "de")]
