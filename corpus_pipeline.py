@@ -17,10 +17,10 @@ from bankmart.session import new_workspace
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text in any language; fill in a missing ``lang``."""
+    """Drop documents without text in any language; set ``lang`` to the main language found, also where a label differs."""
     known = langid.language(langid.trained(docs)).asNondeterministic()  # so that it runs once per row
     found = docs.withColumn("_found", known("text")).where(F.col("_found.lang_pred") != langid.UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "_found.lang_pred")).select(docs.columns)
+    return found.withColumn("lang", F.col("_found.lang_pred")).select(docs.columns)
 
 
 def keep_running_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

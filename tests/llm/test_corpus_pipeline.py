@@ -14,6 +14,15 @@ def test_stages_keep_columns_and_pack_what_is_left(spark, data_root):
     assert packed.where("size(ids) = length").count() == packed.count()
 
 
+def test_wrong_and_missing_languages_are_set(spark):
+    english, german = "the river runs under the yellow bridge and " * 5, "der fluss läuft unter der gelben brücke und " * 5
+    rows = [*[(i, english, "en") for i in range(9)], *[(i, german, "de") for i in range(10, 19)],
+            (20, english, "de"), (21, german, None), (22, "12 !?", "en")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    found = {r.doc_id: r.lang for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert found == {i: "en" if text == english else "de" for i, text, _ in rows if i != 22}
+
+
 def test_one_row_of_each_group_stays(spark):
     one, other, lone = ("first text of six plain words", "quite another text with other words", "a third one that nobody repeats here")
     rows = [(7, one), (3, one), (3, one), (None, one), (3, other), (None, other), (None, lone), (None, lone), (9, None), (None, "")]
