@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankmart.llm import embeddings, forced, langid, packing, pii, quality_model, quality_rules, sharding, simhash, token_counts
+from bankmart.llm import (collocations, embeddings, filter_audit, forced, langid, packing, pii, quality_model, quality_rules,
+                          repeated_lines, sharding, simhash, token_counts)
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -115,3 +116,19 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def assessed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of every document and whether it passes the quality rules."""
     return quality_rules.assessed(_read(spark, folder, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every document, how many of them an earlier document holds, and a digest of the text without those."""
+    found = repeated_lines.without_repeated_lines(_read(spark, folder, "documents"), least=10)
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def language_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of every language whose words belong together most."""
+    return collocations.collocations(_read(spark, folder, "documents"), top=2000, least=30, inside=80)
+
+
+def audited_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove in every order, per source."""
+    return filter_audit.filter_interactions(_read(spark, folder, "documents"), _read(spark, folder, "labels"))
