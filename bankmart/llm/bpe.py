@@ -6,8 +6,8 @@ lower-cased words that end in ``</w>`` and drop white space.
 
 Texts are cut into pieces (words, numbers, runs of signs) with array
 operations.  A piece that the worker has met before is looked up by its 64-bit
-hash; only new pieces are merged.  Special tokens written out in a text are
-recognised, as the library does by default.
+hash and compared with the one remembered; only new pieces are merged.  Special
+tokens written out in a text are recognised, as the library does by default.
 """
 
 from __future__ import annotations
@@ -19,12 +19,13 @@ from collections.abc import Sequence
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from bankmart.llm.chars import LETTER, MARK, NUMBER, OTHER, SPACE, HashSlots, classes, groups, laid, span_hashes
 
 #: Pieces kept by a worker before it starts afresh; bounds its memory, not the result.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 #: Sequences longer than this are merged one by one, since a pass over them for every rank would be slow.
 LONG = 4096
 #: Text without these is in composed form already.
@@ -35,6 +36,24 @@ _NEVER = np.int32(2**31 - 1)
 _CONTRACTIONS = ("s", "t", "m", "d", "re", "ve", "ll")
 
 
+def _split_kinds(library: Tokenizer) -> np.ndarray:
+    """The class of every code point as the vocabulary's own splitter sees it.
+
+    Its tables may be of another Unicode version.  No letters or numbers lie beyond the first four planes.
+    """
+    def pieces(text: str) -> list[tuple[str, tuple[int, int]]]:
+        return library.pre_tokenizer.pre_tokenize_str(text)
+
+    table, last = classes().copy(), 0x40000
+    for low, high in ((0, 0xD800), (0xE000, last)):
+        table[low:high] = SPACE
+        for _, (start, end) in pieces("".join(map(chr, range(low, high)))):
+            one = chr(low + start)
+            kind = LETTER if len(pieces("a" + one)) == 1 else OTHER if len(pieces("!" + one)) == 1 else NUMBER
+            table[low + start:low + end] = kind
+    return table
+
+
 def _byte_letters() -> dict[str, int]:
     """The printable letter that byte-level vocabularies write for each byte."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -57,6 +76,7 @@ class Vocabulary:
         self.special: dict[str, int] = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.words = bool(self.suffix)
         self.library = Tokenizer.from_file(path)
+        self.kinds = _split_kinds(self.library) if self.words else classes()
         self.size = 1 + max([*self.ids.values(), *self.special.values()])
         self.symbols, self.last = np.zeros(256, np.int32), np.zeros(256, np.int32)
         for letter, byte in _byte_letters().items():
@@ -182,26 +202,47 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._slots = HashSlots(21)
-        self._starts, self._counts = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
-        self._pool, self._pieces, self._filled = np.zeros(1 << 18, np.int32), 0, 0
+        self._slots = HashSlots(20)
+        self._starts, self._counts, self._begins, self._sizes = np.zeros((4, 1 << 16), np.int64)
+        self._pool, self._letters, self._pieces = np.zeros(1 << 18, np.int32), np.zeros(1 << 18, np.uint32), 0
+        self._filled = self._written = 0
         if self._marks:
             codes = np.array([ord(mark) for mark in self._marks.values()], np.uint32)
             each = np.arange(len(codes))
             ids = np.array([self.vocabulary.special[text] for text in self._marks], np.int32)
-            self._store(span_hashes(codes, each, each + 1), ids, np.ones(len(codes), np.int64))
+            one = np.ones(len(codes), np.int64)
+            self._slots.add(span_hashes(codes, each, each + 1), self._store(codes, one, ids, one))
 
-    def _store(self, hashes: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
-        pieces, filled = self._pieces + len(counts), self._filled + len(ids)
+    def _store(self, letters: np.ndarray, sizes: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Keep pieces of ``sizes`` letters with ``counts`` ids each; returns their numbers."""
+        pieces, filled, written = self._pieces + len(counts), self._filled + len(ids), self._written + len(letters)
         while pieces > len(self._counts):
-            self._starts, self._counts = (np.concatenate([x, np.zeros_like(x)]) for x in (self._starts, self._counts))
+            self._starts, self._counts, self._begins, self._sizes = (
+                np.concatenate([x, np.zeros_like(x)]) for x in (self._starts, self._counts, self._begins, self._sizes))
         while filled > len(self._pool):
             self._pool = np.concatenate([self._pool, np.zeros_like(self._pool)])
+        while written > len(self._letters):
+            self._letters = np.concatenate([self._letters, np.zeros_like(self._letters)])
         self._pool[self._filled:filled] = ids
-        self._counts[self._pieces:pieces] = counts
-        self._starts[self._pieces:pieces] = self._filled + np.cumsum(counts) - counts
-        self._slots.add(hashes, np.arange(self._pieces, pieces, dtype=np.int32))
-        self._pieces, self._filled = pieces, filled
+        self._letters[self._written:written] = letters
+        new = np.arange(self._pieces, pieces, dtype=np.int32)
+        self._counts[new], self._sizes[new] = counts, sizes
+        self._starts[new] = self._filled + np.cumsum(counts) - counts
+        self._begins[new] = self._written + np.cumsum(sizes) - sizes
+        self._pieces, self._filled, self._written = pieces, filled, written
+        return new
+
+    def _unlike(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, known: np.ndarray) -> np.ndarray:
+        """Which pieces are not the remembered ones that they were taken for."""
+        sizes = ends - starts
+        unlike = self._sizes[known] != sizes
+        if unlike.any():
+            sizes = np.where(unlike, 0, sizes)
+        before = np.cumsum(sizes) - sizes
+        along = np.arange(sizes.sum())
+        same = codes[along + np.repeat(starts - before, sizes)] == self._letters[along + np.repeat(self._begins[known] - before, sizes)]
+        unlike[np.searchsorted(before, np.flatnonzero(~same), "right") - 1] = True
+        return np.flatnonzero(unlike)
 
     def _prepared(self, text: str) -> str:
         """Special tokens become marks; a vocabulary of words also lower-cases the rest, as its normalizer does."""
@@ -216,8 +257,8 @@ class Encoder:
         parts = _MARKS.split(text)
         return "".join(part if part and part[0] in self._marks.values() else normalized(part) for part in parts)
 
-    def _learn(self, joined: str, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> None:
-        """Merge and remember pieces that are new."""
+    def _learn(self, joined: str, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Merge and keep pieces that are new; returns their numbers."""
         pieces = [joined[a:b].encode() for a, b in zip(starts.tolist(), ends.tolist())]
         data = np.frombuffer(b"".join(pieces), np.uint8)
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
@@ -232,25 +273,29 @@ class Encoder:
             alive = merge(self.vocabulary, symbols, np.flatnonzero(cut))
         else:
             alive = merge(self.vocabulary, symbols, begins)
-        self._store(hashes, symbols[alive], np.add.reduceat(alive, begins, dtype=np.int64))
+        letters = np.concatenate([codes[a:b] for a, b in zip(starts.tolist(), ends.tolist())])
+        return self._store(letters, ends - starts, symbols[alive], np.add.reduceat(alive, begins, dtype=np.int64))
 
     def _known(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """For each piece of the texts, its number in memory; and how many pieces each text has."""
         joined, codes, at = laid([self._prepared(text) for text in texts])
-        kinds = classes()[codes]
+        kinds = self.vocabulary.kinds[codes]
         starts, ends = (_word_pieces if self.vocabulary.words else _spaced_pieces)(codes, kinds)
         hashes = span_hashes(codes, starts, ends)
         if self._pieces > REMEMBERED:
             self._forget()
         known = self._slots.find(hashes)
         if len(new := np.flatnonzero(known < 0)):
-            distinct, first = np.unique(hashes[new], return_index=True)
-            self._learn(joined, starts[new[first]], ends[new[first]], distinct)
-            known[new] = self._slots.find(hashes[new])
+            distinct, first, each = np.unique(hashes[new], return_index=True, return_inverse=True)
+            numbers = self._learn(joined, codes, starts[new[first]], ends[new[first]])
+            self._slots.add(distinct, numbers)
+            known[new] = numbers[each]
+        if len(unlike := self._unlike(codes, starts, ends, known)):  # other pieces with the same hash: no slot leads to these
+            known[unlike] = self._learn(joined, codes, starts[unlike], ends[unlike])
         bounds = np.searchsorted(starts, np.append(at, len(codes)))
         return known, np.diff(bounds)
 
-    def counts(self, texts: Sequence[str | None]) -> np.ndarray:
+    def counts(self, texts: pa.Array | Sequence[str | None]) -> np.ndarray:
         """The number of tokens of each text."""
         out = np.zeros(len(texts), np.int64)
         for first, group in groups(texts):
@@ -260,7 +305,7 @@ class Encoder:
             out[first:first + len(group)] = sums[stops] - sums[stops - pieces]
         return out
 
-    def encode(self, texts: Sequence[str | None]):
+    def encode(self, texts: pa.Array | Sequence[str | None]):
         """Yield the token ids of each text in turn, as an array."""
         for _, group in groups(texts):
             known, pieces = self._known(group)

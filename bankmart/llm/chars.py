@@ -12,6 +12,7 @@ from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import regex
 
 END = "\ud800"
@@ -46,19 +47,22 @@ def capitals() -> np.ndarray:
     return _members(r"\p{Lu}")
 
 
-def groups(texts: Sequence[str | None], chars: int = 1 << 18) -> Iterator[tuple[int, list[str]]]:
+def groups(texts: pa.Array | Sequence[str | None], chars: int = 1 << 18) -> Iterator[tuple[int, list[str]]]:
     """Consecutive texts of about ``chars`` characters together, with the index of the first.
 
     A longer text stands alone and stays whole.  A missing text counts as empty.
+    An Arrow array is turned into strings bit by bit, so that a worker never holds all of them.
     """
     first, size, group = 0, 0, []
-    for i, text in enumerate(texts):
-        text = text or ""
-        if group and size + len(text) > chars:
-            yield first, group
-            first, size, group = i, 0, []
-        group.append(text)
-        size += len(text)
+    for start in range(0, len(texts), 64):
+        some = texts[start:start + 64]
+        for i, text in enumerate(some.to_pylist() if isinstance(some, pa.Array) else some, start):
+            text = text or ""
+            if group and size + len(text) > chars:
+                yield first, group
+                first, size, group = i, 0, []
+            group.append(text)
+            size += len(text)
     if group:
         yield first, group
 

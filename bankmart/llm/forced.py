@@ -69,7 +69,7 @@ def encode(path: str):
     """
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        each = [x for x in forced_encoder(path).encode(texts.to_pylist())]
+        each = [x for x in forced_encoder(path).encode(texts)]
         offsets = np.append(0, np.cumsum([len(x) for x in each])).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, np.concatenate([*each, np.zeros(0, np.int32)]))
 
@@ -92,7 +92,7 @@ def round_trip_digests(path: str):
     """
     @F.arrow_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
     def digests(texts: pa.Array) -> pa.Array:
-        rows = list(_digests(forced_encoder(path).encode(texts.to_pylist()), decoder(path)))
+        rows = list(_digests(forced_encoder(path).encode(texts), decoder(path)))
         counts, ids, decoded = zip(*rows) if rows else ((), (), ())
         return pa.StructArray.from_arrays(
             [pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())],

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bankmart.llm.batches import small_batches
 from bankmart.llm.bpe import encoder
 from bankmart.session import new_workspace
 
@@ -99,10 +100,11 @@ def token_pieces(path: str, window: int, end: int):
     """A column function from text to its token count and its pieces, cut at full windows."""
     @F.arrow_udf("doc_tokens bigint, pieces array<struct<start: bigint, length: int, ids: array<int>>>")
     def pieces(texts: pa.Array) -> pa.Array:
+        last = np.array([end], np.int32)
         tokens, totals, starts, lengths, offsets = [np.empty(0, np.int32)], [], [], [], [0]
-        for ids in encoder(path).encode(texts.to_pylist()):
-            tokens.append(np.append(ids, end).astype(np.int32))
-            total = len(tokens[-1])
+        for ids in encoder(path).encode(texts):
+            tokens += [ids, last]
+            total = len(ids) + 1
             totals.append(total)
             for start in range(0, total, window):
                 starts.append(start)
@@ -130,10 +132,11 @@ def packed(documents: DataFrame, path: str, window: int = 1024, end: int = 0) ->
     spark = documents.sparkSession
     # Stored by column: counting the lengths does not read the tokens.
     folder = new_workspace(spark, "pieces")
-    (documents.select("doc_id", token_pieces(path, window, end)("text").alias("t"))
-     .select("doc_id", "t.doc_tokens", F.inline("t.pieces"))
-     .withColumn("slice", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(SLICES)).cast("int"))
-     .write.parquet(folder))
+    with small_batches(spark):
+        (documents.select("doc_id", token_pieces(path, window, end)("text").alias("t"))
+         .select("doc_id", "t.doc_tokens", F.inline("t.pieces"))
+         .withColumn("slice", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(SLICES)).cast("int"))
+         .write.parquet(folder))
     pieces = spark.read.parquet(folder)
     # At most SLICES rows for each length up to the window.
     slices = pieces.groupBy("length", "slice").agg(F.count(F.lit(1)).alias("n"))

@@ -21,7 +21,7 @@ def token_count(path: str):
     """
     @F.arrow_udf("bigint")
     def count(texts: pa.Array) -> pa.Array:
-        return pa.array(encoder(path).counts(texts.to_pylist()), pa.int64())
+        return pa.array(encoder(path).counts(texts), pa.int64())
 
     return count
 

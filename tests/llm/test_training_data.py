@@ -50,14 +50,27 @@ def none(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_every_code_point_is_cut_as_the_library_does():
-    library, own = Tokenizer.from_file(vocabulary("byte_bpe_50k.json")), bpe.Encoder(vocabulary("byte_bpe_50k.json"))
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_every_code_point_is_cut_as_the_library_does(name):
+    library, own = Tokenizer.from_file(vocabulary(name)), bpe.Encoder(vocabulary(name))
     lines = ["".join(f"a{chr(c)}1 {chr(c)}!" for c in range(start, start + 64) if not 0xD800 <= c < 0xE000)
              for start in range(0, 0x20000, 64)]
     for line, got in zip(lines, own.encode(lines)):
         assert got.tolist() == library.encode(line, add_special_tokens=False).ids, hex(ord(line[1]) if line else 0)
 
 
+@pytest.mark.parametrize("make, name", [(bpe.Encoder, "byte_bpe_50k.json"), (forced.forced_encoder, "word_bpe_49k.json")])
+def test_long_words_with_equal_hashes_keep_their_own_tokens(make, name):
+    # Made up: a word of two letters in an order (Thue-Morse) in which it and its mirror image have one polynomial hash.
+    library, own, order = Tokenizer.from_file(vocabulary(name)), make(vocabulary(name)), [0]
+    while len(order) < 2048:
+        order += [1 - x for x in order]
+    lines = ["".join(letters[x] for x in order) for letters in ("qe", "eq", "ab", "ba", "qe")]
+    for _ in range(2):
+        assert [x.tolist() for x in own.encode(lines)] == [library.encode(x, add_special_tokens=False).ids for x in lines]
+        assert own.counts([" ".join(lines)])[0] == len(library.encode(" ".join(lines), add_special_tokens=False).ids)
+
+
 def test_tokens_match_the_library_and_decode(docs, texts):
     path = vocabulary("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
