@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankmart.llm import langid, packing, pii, quality_rules, simhash
+from bankmart.llm.batches import small_batches
 from bankmart.session import new_workspace
 
 
@@ -24,7 +25,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_running_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that break a quality rule."""
+    """Drop documents that break a quality rule, as a missing or empty text does; repeated rows fare alike."""
     text = F.coalesce("text", F.lit(""))
     return docs.where(quality_rules.verdict(quality_rules.measures(text), text, F.col("lang")))
 
@@ -43,13 +44,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a placeholder in place of each piece of personal data."""
+    """Put a placeholder in place of each piece of personal data; a missing or empty text and repeated rows stay as they are."""
     hidden = docs.withColumn("text", pii.masked(pii.trained(docs)).asNondeterministic()("text"))
     return hidden.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents out in training sequences."""
+    """Lay the documents out in training sequences; a missing or empty text is its end token, repeated rows are packed each."""
     return packing.packed(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
@@ -66,6 +67,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents`` and return the result of the last."""
     docs, folder = spark.read.parquet(f"{sf_dir}/documents.parquet"), new_workspace(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
+        with small_batches(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
     return docs
