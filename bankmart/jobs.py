@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankmart.plans import approx, clusters, history, insights, movements, quality, reports
+from bankmart.plans import approx, clusters, history, insights, movements, positions, quality, reports
 from bankmart.plans.gold import Gold
 from bankmart.session import new_workspace
 from bankmart.sources.records import RECORD_TABLES, read_feed, read_table
@@ -296,6 +296,11 @@ def loan_status_transitions(spark: SparkSession, root: str) -> DataFrame:
     return movements.loan_status_transitions(read_feed(spark, root))
 
 
+def month_end_position(spark: SparkSession, root: str) -> DataFrame:
+    """Deposits, loan book and non-performing share at every month end."""
+    return positions.month_end_position(*(read_table(spark, root, t) for t in ("customer_records", "account_records", "loan_records")))
+
+
 def unusual_transactions(spark: SparkSession, root: str) -> DataFrame:
     return movements.unusual_transactions(gold_of(spark, root))
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankmart.functions.casts import convert_sql, present_sql, whole_number_sql
-from bankmart.plans import audit, quality
+from bankmart.plans import audit, fields, quality
 from bankmart.plans.gold import Gold
 from bankmart.plans.silver import Silver, build_silver, customer_elements, feed_from_silver, wide_row_counts
 from bankmart.schema import CUSTOMER_FIELDS
@@ -108,20 +108,25 @@ TYPE_CHECKED = ["age", "number_of_dependents", "credit_score", "annual_income",
                 "date_of_birth", "onboarding_date", "mailing_address_same"]
 
 
-def type_violations(bronze: DataFrame, fields: list[str] = TYPE_CHECKED) -> DataFrame:
+def type_violations(bronze: DataFrame, names: list[str] = TYPE_CHECKED) -> DataFrame:
     """Per customer-level field: values present, and present values that do not convert."""
     specs = {f.name: f for f in CUSTOMER_FIELDS}
     el = customer_elements(bronze)
     aggs = []
-    for name in fields:
+    for name in names:
         f = specs[name]
         v = f"variant_get(c, '{f.json_path}', 'variant')"
         present = present_sql(v)
         aggs.append(f"count_if({present}) AS `p_{name}`")
         aggs.append(f"count_if({present} AND ({convert_sql(v, f.dtype)}) IS NULL) AS `b_{name}`")
     counts = el.selectExpr(*aggs)
-    stack = ", ".join(f"'{n}', `p_{n}`, `b_{n}`" for n in fields)
-    return counts.selectExpr(f"stack({len(fields)}, {stack}) AS (field, present, bad)")
+    stack = ", ".join(f"'{n}', `p_{n}`, `b_{n}`" for n in names)
+    return counts.selectExpr(f"stack({len(names)}, {stack}) AS (field, present, bad)")
+
+
+def document_field_profile(spark: SparkSession, stage: str, work: str) -> DataFrame:
+    """Every field of the loaded documents with its kinds of value, to notice new or changed fields."""
+    return fields.field_profile(ingest_bronze(spark, stage, work))
 
 
 # -- full and counted refreshes ----------------------------------------------------

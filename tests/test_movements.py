@@ -4,12 +4,14 @@ import pytest
 
 from bankmart import jobs
 from bankmart.plans import movements_sql as q
+from bankmart.plans.positions_sql import MONTH_END_POSITION_SQL
 from compare import assert_same, duck
 
 CASES = [
     ("loan_status_transitions", q.LOAN_STATUS_TRANSITIONS_SQL),
     ("unusual_transactions", q.UNUSUAL_TRANSACTIONS_SQL),
     ("customer_history_as_of", q.CUSTOMER_HISTORY_AS_OF_SQL),
+    ("month_end_position", MONTH_END_POSITION_SQL),
 ]
 
 
