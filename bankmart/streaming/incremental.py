@@ -19,12 +19,18 @@ After a reload of bronze, start with new work and checkpoint folders.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bankmart.landing import GOLD_TABLES, STORED_TABLES, log_refresh, register_views
-from bankmart.operators.commits import make_folder
+from bankmart.operators.commits import exists, make_folder
+from bankmart.operators.lineage import cut_lineage
+from bankmart.operators.snapshot import newest_per_key
 from bankmart.plans.gold import CURRENT_KEYS, GOLD_FROM_CURRENT, candidates, publish
+from bankmart.plans.quality import REPORT_VIEWS
 from bankmart.plans.silver import Silver, build_silver, feed_from_silver
 from bankmart.sources.bronze import BronzeStore
 from bankmart.streaming.upsert import read_latest, upsert_latest
@@ -73,3 +79,26 @@ def refreshed_tables(spark: SparkSession, store: BronzeStore, work: str) -> dict
     return {"bronze": store.bronze(spark),
             **{f"silver_{n}": silver_table(spark, work, f"silver_{n}") for n in Silver.__dataclass_fields__},
             **{n: gold_table(spark, work, n) for n in GOLD_TABLES}}
+
+
+#: What a report view counts; the first of these that it has says how many entities it covers.
+ENTITY_COUNTS = ("total_customers", "customer_count", "loan_count", "txn_count")
+
+
+def published_state(spark: SparkSession, store: BronzeStore, work: str) -> DataFrame:
+    """What readers find after the last batch: every table's rows, and the rows and entities of the six report views.
+
+    Tables answer from the refresh log, views are read by name.  The figures are
+    stored, so later batches don't change them.
+    """
+    if not exists(spark, f"{work}/refresh_log"):  # nothing that can be loaded has landed yet
+        refresh_batch(spark, store, work, spark.createDataFrame([], "load string"), "inc-")
+    log = newest_per_key(spark.read.parquet(f"{work}/refresh_log"), ["table_name"], order=["refreshed_at"])
+    state = [log.select(F.col("table_name").alias("object_name"), F.col("rows_written").alias("rows"),
+                        F.lit(None).cast("bigint").alias("entities"))]
+    for name in REPORT_VIEWS:
+        view = spark.table(name)
+        counted = next(c for c in view.columns if c in ENTITY_COUNTS)
+        state.append(view.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(counted), F.lit(0)).cast("bigint").alias("entities"))
+                     .select(F.lit(name).alias("object_name"), "rows", "entities"))
+    return cut_lineage(reduce(DataFrame.unionByName, state))
