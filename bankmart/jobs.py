@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankmart.plans import approx, clusters, history, insights, movements, positions, quality, reports
+from bankmart.plans import activity, approx, clusters, cube, history, insights, movements, positions, quality, reports
 from bankmart.plans.gold import Gold
 from bankmart.session import new_workspace
 from bankmart.sources.records import RECORD_TABLES, read_feed, read_table
@@ -301,6 +301,23 @@ def month_end_position(spark: SparkSession, root: str) -> DataFrame:
     return positions.month_end_position(*(read_table(spark, root, t) for t in ("customer_records", "account_records", "loan_records")))
 
 
+def _stored(spark: SparkSession, table: DataFrame, label: str) -> DataFrame:
+    folder = new_workspace(spark, label)
+    table.write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def active_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Active customers per month, quarter and year, from a stored table of monthly activity."""
+    monthly = activity.monthly_activity(gold_of(spark, root).fact_transactions, new_workspace(spark, "customer-numbers"))
+    return activity.active_customers(_stored(spark, monthly, "activity"))
+
+
+def dashboard_cube(spark: SparkSession, root: str) -> DataFrame:
+    """The stored table behind the dashboard's charts and filters."""
+    return _stored(spark, cube.dashboard_cube(gold_of(spark, root)), "cube")
+
+
 def unusual_transactions(spark: SparkSession, root: str) -> DataFrame:
     return movements.unusual_transactions(gold_of(spark, root))
 

@@ -247,16 +247,20 @@ def failed_txn_trend(gold: Gold, status: str = "Failed") -> DataFrame:
 AML_BANDS = (("0-20", 0, 20), ("20-40", 20, 40), ("40-60", 40, 60), ("60-80", 60, 80))
 
 
-def aml_exposure(gold: Gold) -> DataFrame:
-    """Customers and their deposit balances per band of AML risk score."""
+def aml_band() -> F.Column:
+    """The band of ``aml_risk_score``; missing for scores outside 0 to 100."""
     s = F.col("aml_risk_score")
     band = None
     for label, lo, hi in AML_BANDS:
         cond = (s >= lo) & (s < hi)
         band = F.when(cond, label) if band is None else band.when(cond, label)
-    band = band.when((s >= 80) & (s <= 100), "80-100")
+    return band.when((s >= 80) & (s <= 100), "80-100")
+
+
+def aml_exposure(gold: Gold) -> DataFrame:
+    """Customers and their deposit balances per band of AML risk score."""
     deposits = gold.fact_account_balances.groupBy("customer_id").agg(F.sum("current_balance").alias("dep"))
-    per = gold.dim_customer.select("customer_id", band.alias("band")).join(deposits, "customer_id", "left")
+    per = gold.dim_customer.select("customer_id", aml_band().alias("band")).join(deposits, "customer_id", "left")
     return per.groupBy("band").agg(F.count(F.lit(1)).alias("customers"), F.sum("dep").alias("deposits"))
 
 

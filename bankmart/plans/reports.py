@@ -152,7 +152,7 @@ def kpi_summary_wide(gold: Gold) -> DataFrame:
 
 def segment_stats(gold: Gold) -> DataFrame:
     return gold.dim_customer.groupBy("customer_segment", "customer_tier").agg(
-        F.count_distinct("customer_id").alias("customer_count"),
+        F.count("customer_id").alias("customer_count"),
         F.avg("annual_income").alias("avg_annual_income"),
         F.avg("credit_score").cast("double").alias("avg_credit_score"),
         F.avg("churn_risk_score").alias("avg_churn_risk"),
@@ -167,7 +167,7 @@ def risk_distribution(gold: Gold) -> DataFrame:
     return gold.dim_customer.groupBy(
         "risk_rating", "customer_segment", "kyc_status", "pep_status", "fatca_status"
     ).agg(
-        F.count_distinct("customer_id").alias("customer_count"),
+        F.count("customer_id").alias("customer_count"),
         F.avg("credit_score").cast("double").alias("avg_credit_score"),
         F.avg("aml_risk_score").alias("avg_aml_risk_score"),
         F.avg("churn_risk_score").alias("avg_churn_risk"),
@@ -195,9 +195,14 @@ def _wsum(col: str, weighted: bool, integral: bool = False) -> Column:
     return F.sum(F.col(col) * F.col("_weight").cast("double"))
 
 
+def _ids(col: str, weighted: bool) -> Column:
+    """How many entities there are; only as-written rows repeat an id."""
+    return F.count_distinct(col) if weighted else F.count(col)
+
+
 def _loan_portfolio(loans: DataFrame, weighted: bool) -> DataFrame:
     return loans.groupBy("loan_type", "loan_purpose", "loan_status").agg(
-        F.count_distinct("loan_id").alias("loan_count"),
+        _ids("loan_id", weighted).alias("loan_count"),
         _wsum("loan_amount", weighted).alias("total_loan_amount"),
         _wsum("outstanding_balance", weighted).alias("total_outstanding"),
         _wavg("interest_rate", weighted).alias("avg_interest_rate"),
@@ -222,7 +227,7 @@ def monthly_trends_of(txns: DataFrame, weighted: bool = False) -> DataFrame:
     return txns.groupBy(
         F.trunc("transaction_date", "month").alias("txn_month"), "transaction_type", "channel"
     ).agg(
-        F.count_distinct("transaction_id").alias("txn_count"),
+        _ids("transaction_id", weighted).alias("txn_count"),
         _wsum("amount", weighted).alias("total_amount"),
         _wavg("amount", weighted).alias("avg_amount"),
         F.sum(F.when(is_true("is_international"), w).otherwise(F.lit(0))).cast("bigint").alias("international_count"),
@@ -289,7 +294,7 @@ def _branch_performance(dim_rows: DataFrame, accounts: DataFrame, loans: DataFra
           .join(groups.drop("fL"), "branch_id").withColumn("f", F.col("w") * F.col("fA")))
     acc_g = fa.groupBy(*GROUP).agg(
         F.count_distinct("customer_id").alias("customer_count"),
-        F.count_distinct("account_id").alias("account_count"),
+        _ids("account_id", cross).alias("account_count"),
         F.sum(F.col("current_balance") * F.col("f")).alias("total_deposits"),
         (F.sum(F.col("current_balance") * F.col("f"))
          / F.sum(F.when(F.col("current_balance").isNotNull(), F.col("f")))).alias("avg_account_balance"),
@@ -298,7 +303,7 @@ def _branch_performance(dim_rows: DataFrame, accounts: DataFrame, loans: DataFra
     fl = (lo.select("branch_id", "loan_id", "outstanding_balance", wl.alias("w"))
           .join(groups.drop("fA"), "branch_id").withColumn("f", F.col("w") * F.col("fL")))
     loan_g = fl.groupBy(*GROUP).agg(
-        F.count_distinct("loan_id").alias("loan_count"),
+        _ids("loan_id", cross).alias("loan_count"),
         F.sum(F.col("outstanding_balance") * F.col("f")).alias("total_loan_outstanding"),
     )
     out = _null_safe_join(dim_rows.select(*GROUP).distinct(), acc_g, GROUP, "left")
