@@ -9,11 +9,12 @@ caller decides whether to collect, show or write it.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankmart.plans import activity, approx, clusters, cube, history, insights, movements, positions, quality, reports
+from bankmart.plans import activity, approx, changes, clusters, cube, history, insights, movements, positions, quality, reports
 from bankmart.plans.gold import Gold
 from bankmart.session import new_workspace
 from bankmart.sources.records import RECORD_TABLES, read_feed, read_table
@@ -301,6 +302,30 @@ def month_end_position(spark: SparkSession, root: str) -> DataFrame:
     return positions.month_end_position(*(read_table(spark, root, t) for t in ("customer_records", "account_records", "loan_records")))
 
 
+#: Key and published columns of every gold table.
+GOLD_TABLES = {
+    "dim_customer": ("customer_id", DIM_CUSTOMER_OUT), "dim_branch": ("branch_id", DIM_BRANCH_OUT),
+    "dim_product": ("product_id", DIM_PRODUCT_OUT), "fact_account_balances": ("account_id", FACT_ACCOUNT_OUT),
+    "fact_transactions": ("transaction_id", FACT_TRANSACTION_OUT), "fact_loans": ("loan_id", FACT_LOAN_OUT),
+}
+
+
+def stored_version(spark: SparkSession, root: str, as_of: dt.date | None = None) -> dict[str, DataFrame]:
+    """Store the gold tables as of the end of a day, or of all deliveries, and read them back."""
+    feed = read_feed(spark, root)
+    if as_of:  # rows of later records lose their parent, and so drop out of every table
+        end = F.lit(as_of + dt.timedelta(days=1)).cast("timestamp_ntz")
+        feed = replace(feed, customers=feed.customers.where(F.col("src_ts") < end))
+    gold = Gold(feed)
+    return {name: _stored(spark, _cols(getattr(gold, name), columns), name) for name, (_, columns) in GOLD_TABLES.items()}
+
+
+def gold_changes(spark: SparkSession, root: str, as_of: dt.date = dt.date(2024, 6, 30)) -> DataFrame:
+    """Every gold row added, changed or removed since the end of ``as_of``."""
+    keys = {name: key for name, (key, _) in GOLD_TABLES.items()}
+    return changes.version_changes(stored_version(spark, root, as_of), stored_version(spark, root), keys)
+
+
 def _stored(spark: SparkSession, table: DataFrame, label: str) -> DataFrame:
     folder = new_workspace(spark, label)
     table.write.parquet(folder)
