@@ -166,7 +166,7 @@ class BronzeStore:
             stamp.alias("_copy_data_ts"),
             F.col("doc_pos").alias("_doc_pos"),
         )
-        column_checks(rows.where("reason IS NULL OR reason NOT IN ('not_utf8', 'parse')")).write.mode("overwrite").parquet(
+        column_checks(rows.where("reason IS NULL OR reason NOT IN ('not_utf8', 'parse', 'too_large')")).write.mode("overwrite").parquet(
             f"{self.path(spark, 'column_checks')}/load={label}")
         # What the splitter refused keeps its reason; other rows name the first column rule that they break.
         docs = rows.withColumn("reason", F.coalesce("reason", *[

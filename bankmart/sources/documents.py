@@ -10,7 +10,8 @@ parses the texts into variants (``try_parse_json``).
 
 Verdicts, first that applies: ``not_utf8`` (one row per file, no position),
 ``parse`` (the failing value; nothing after it in that file is read),
-``not_object``, ``no_customers``; valid documents carry no reason.
+``not_object``, ``no_customers``, ``too_large`` (valid, but more than a variant
+can hold: see :mod:`bankmart.sources.large_extract`); other documents carry no reason.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ DOC_SCHEMA = (
 )
 
 _WS = re.compile(r"[ \t\n\r]*")
+#: Documents of fewer bytes always fit into a variant.
+FITS = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -155,10 +158,12 @@ def split_documents(files: DataFrame, fmt: JsonFormat = JsonFormat()) -> DataFra
     """Documents and refusals of files with columns path, modified_at, md5, content.
 
     Every value that parses gets ``json_data`` (variant), refused ones too; a
-    text Spark cannot parse as strict JSON is refused with reason ``parse``.
+    text Spark cannot parse as strict JSON is refused with reason ``parse``, or
+    ``too_large`` if only its size can be why.
     """
     docs = files.select("path", "modified_at", "md5", "content").mapInPandas(_splitter(fmt), DOC_SCHEMA)
     parsed = docs.withColumn("json_data", F.try_parse_json("doc"))
     failed = F.col("doc").isNotNull() & F.col("json_data").isNull()
-    return (parsed.withColumn("reason", F.when(failed, F.lit("parse")).otherwise(F.col("reason")))
+    return (parsed.withColumn("reason", F.when(
+        failed & (F.octet_length("doc") > FITS), F.coalesce("reason", F.lit("too_large"))).when(failed, "parse").otherwise(F.col("reason")))
             .withColumn("record_count", F.when(~failed, F.col("record_count"))).drop("doc"))
