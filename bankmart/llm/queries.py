@@ -101,7 +101,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts and a digest of spans of regular form, and the list of all spans."""
     documents = _read(spark, folder, "documents")
     spans = pii.personal_data(pii.trained(documents))
-    found = documents.select("doc_id", spans("text").alias("s"), F.filter("s", lambda s: s["base"]).alias("b"))
+    found = documents.select("doc_id", spans("text").alias("s")).withColumn("b", F.filter("s", lambda s: s["base"]))
 
     def listed(column: str) -> Column:
         return F.array_join(F.transform(column, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

@@ -13,6 +13,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 #: Fine buckets whose sizes are summed up to number the rows; a fixed count, so that table can be broadcast.
 BUCKETS = 1 << 16
@@ -71,15 +72,25 @@ def permuted(spark, number: Column, count: int, seed: int = 0) -> Column:
         (step > 0) & (n < count), n).otherwise(feistel(n, height, width, seed)))
 
 
+def _named(column: str) -> Column:
+    return F.col(f"`{column}`")
+
+
 def sharded(documents: DataFrame, shards: int = 8, seed: int = 0) -> DataFrame:
     """All columns of every document, with its ``shard`` and its ``slot`` there.
 
     Shards differ by at most one row.  The result depends on the rows alone,
-    not on their order or partitions; repeated rows each get a place.  All
-    columns must be of types that Spark can sort.
+    not on their order or partitions; repeated rows each get a place.  Columns
+    that were named ``shard`` or ``slot`` are replaced.  Maps count as equal
+    whatever the order of their entries; other columns must be of types that
+    Spark can sort.
     """
-    numbered = row_numbers(documents, documents.columns)
+    kept = [field for field in documents.schema if field.name not in ("shard", "slot")]
+    maps = {field.name for field in kept if isinstance(field.dataType, MapType)}
+    # Sortable, and under names that the numbering can't clash with.
+    plain = documents.select(*[(F.array_sort(F.map_entries(_named(f.name))) if f.name in maps else _named(f.name)).alias(f"_{i}")
+                               for i, f in enumerate(kept)])
     place = permuted(documents.sparkSession, F.col("row_number"), documents.count(), seed)
-    return numbered.withColumn("_place", place).select(
-        *documents.columns, (F.col("_place") % shards).cast("int").alias("shard"),
-        F.floor(F.col("_place") / shards).cast("bigint").alias("slot"))
+    return row_numbers(plain, plain.columns).withColumn("_place", place).select(
+        *[(F.map_from_entries(f"_{i}") if f.name in maps else F.col(f"_{i}")).alias(f.name) for i, f in enumerate(kept)],
+        (F.col("_place") % shards).cast("int").alias("shard"), F.floor(F.col("_place") / shards).cast("bigint").alias("slot"))

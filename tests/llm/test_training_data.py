@@ -213,6 +213,17 @@ def test_shards_are_even_and_repeatable(docs, texts, none):
     assert sharding.sharded(none).count() == 0
 
 
+def test_queries_accept_any_extra_column(spark, scratch):
+    rows = spark.range(9).selectExpr("id AS doc_id", "concat('mail a', id, '@example.org') AS text", "id AS shard", "'x' AS slot", "id AS row_number",
+                                     "id AS s", "id AS b", "id AS `a.b`", "id AS _bucket", "map('k', id, 'j', 1L) AS m")
+    rows.write.parquet(f"{scratch}/documents.parquet")
+    found = sharding.sharded(rows, shards=2).collect()
+    assert {r.doc_id: (r.row_number, r["a.b"], r.m) for r in found} == {i: (i, i, {"k": i, "j": 1}) for i in range(9)}
+    assert sorted((r.shard, r.slot) for r in found) == [(0, i) for i in range(5)] + [(1, i) for i in range(4)]
+    assert queries.document_shards(spark, scratch).count() == 9
+    assert {r.n_email for r in queries.personal_data_spans(spark, scratch).collect()} == {1}
+
+
 def test_shards_hold_whole_rows_that_share_id_and_text(spark):
     rows = [(None, "same text", lang) for lang in ("en", "de", None, "en")]
     found = sharding.sharded(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), shards=2).collect()
