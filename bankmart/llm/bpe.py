@@ -288,6 +288,8 @@ class Encoder:
         if len(new := np.flatnonzero(known < 0)):
             distinct, first, each = np.unique(hashes[new], return_index=True, return_inverse=True)
             numbers = self._learn(joined, codes, starts[new[first]], ends[new[first]])
+            if len(distinct) > REMEMBERED // 4:  # only a very long text holds so many new words
+                self._slots = self._slots.with_room(len(distinct))
             self._slots.add(distinct, numbers)
             known[new] = numbers[each]
         if len(unlike := self._unlike(codes, starts, ends, known)):  # other pieces with the same hash: no slot leads to these

@@ -110,6 +110,7 @@ class HashSlots:
     """An open-addressing table from non-zero 64-bit keys to whole numbers, looked up for many keys at once."""
 
     def __init__(self, bits: int) -> None:
+        self.bits = bits
         self.keys = np.zeros(1 << bits, np.uint64)
         self.values = np.zeros(1 << bits, np.int32)
         self._shift, self._mask = np.uint64(64 - bits), (1 << bits) - 1
@@ -131,6 +132,18 @@ class HashSlots:
             left = left[~hit & (held != 0)]
         return found
 
+    def with_room(self, more: int) -> HashSlots:
+        """This table, or a larger copy if ``more`` keys would fill over three quarters of it."""
+        held = np.flatnonzero(self.keys)
+        bits = self.bits
+        while 4 * (len(held) + more) > 3 << bits:
+            bits += 1
+        if bits == self.bits:
+            return self
+        larger = HashSlots(bits)
+        larger.add(self.keys[held], self.values[held])
+        return larger
+
     def add(self, keys: np.ndarray, values: np.ndarray) -> None:
         """Store distinct keys that aren't in the table yet."""
         at, left = self._home(keys), np.arange(len(keys))

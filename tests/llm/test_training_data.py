@@ -71,6 +71,14 @@ def test_long_words_with_equal_hashes_keep_their_own_tokens(make, name):
         assert own.counts([" ".join(lines)])[0] == len(library.encode(" ".join(lines), add_special_tokens=False).ids)
 
 
+def test_a_text_of_very_many_different_words_is_encoded():
+    # Made up: more words than a worker's table has places for.
+    own = bpe.Encoder(vocabulary("byte_bpe_50k.json"))
+    text = " ".join(np.char.mod("%x", np.arange(1_100_000) * 7919).tolist()).translate(str.maketrans("0123456789", "ghijklmnop"))
+    library = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
+    assert own.counts([text])[0] == len(library.encode(text, add_special_tokens=False).ids)
+
+
 def test_tokens_match_the_library_and_decode(docs, texts):
     path = vocabulary("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
