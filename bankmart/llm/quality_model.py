@@ -3,7 +3,9 @@
 The non-negative unbiased risk needs no bad examples: unlabelled text is a
 mixture of good and bad, so the loss of calling text bad is its loss over the
 mixture less the good share's part of it, never below zero.  The good share
-(the class prior) is estimated from the labelled rows.
+(the class prior) is estimated from the same two samples: a range of scores
+that good texts fill but bad ones avoid holds as much of the mixture as the
+good share explains.
 
 Texts are described by shares and counts that hold in any language: letters,
 capitals, signs, white space, distinct words, repeated words and lines.
@@ -25,6 +27,8 @@ from bankmart.llm.chars import LETTER, MARK, NUMBER, OTHER, SPACE, capitals, cla
 POSITIVES = 4000
 UNLABELLED = 8000
 HIDDEN = 16
+#: The good share where too few texts are known to estimate it.
+UNKNOWN_SHARE = 0.5
 STEPS = 400
 SIGNS = "#*$%&|<>"
 
@@ -90,12 +94,34 @@ def _forward(weights: tuple[np.ndarray, ...], x: np.ndarray) -> tuple[np.ndarray
     return hidden, hidden @ weights[2] + weights[3]
 
 
-def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, seed: int = 0) -> QualityModel:
+def good_share(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good texts in unlabelled ones, from good and unlabelled texts alone.
+
+    A network learns to tell the two samples apart on half of each.  On the
+    other halves, the share of unlabelled texts above a score, over that of
+    good texts above it, is the good share plus what bad texts add.  The score
+    with the smallest ratio counts, with a margin for small samples in the choice.
+    """
+    if min(len(positive), len(unlabelled)) < 2:
+        return UNKNOWN_SHARE
+    model = fit(positive[::2], unlabelled[::2], 1.0, credit=0.0)
+    p, u = np.sort(model.scores(positive[1::2])), np.sort(model.scores(unlabelled[1::2]))
+    above_p = 1 - np.arange(len(p)) / len(p)
+    above_u = 1 - np.searchsorted(u, p) / len(u)
+    margin = np.sqrt(np.log(40) / (2 * len(p))) + np.sqrt(np.log(40) / (2 * len(u)))
+    best = np.argmin((above_u + margin) / above_p)
+    return float(np.clip(above_u[best] / above_p[best], 0.01, 0.99))
+
+
+def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, credit: float | None = None, seed: int = 0) -> QualityModel:
     """Minimise the non-negative unbiased risk with logistic loss.
 
-    While the estimated loss on bad text is below zero, which only happens by
-    fitting single texts, its gradient is followed upwards instead.
+    ``credit`` is the share of good texts whose loss is taken off that of the
+    unlabelled ones, by default ``prior``; with none, the two samples are told
+    apart.  While the estimated loss on bad text is below zero, which only
+    happens by fitting single texts, its gradient is followed upwards instead.
     """
+    credit = prior if credit is None else credit
     if not len(positive) or not len(unlabelled):
         return QualityModel(prior)
     centre, scale = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 1e-6
@@ -111,9 +137,9 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, seed: int =
 
     for step in range(1, STEPS + 1):
         (hp, zp), (hu, zu) = _forward(weights, p), _forward(weights, u)
-        bad = np.logaddexp(0, zu).mean() - prior * np.logaddexp(0, zp).mean()
+        bad = np.logaddexp(0, zu).mean() - credit * np.logaddexp(0, zp).mean()
         up = gradient(u, sigmoid(zu) / len(u), hu)
-        down = gradient(p, -prior * sigmoid(zp) / len(p), hp)
+        down = gradient(p, -credit * sigmoid(zp) / len(p), hp)
         good = gradient(p, -prior * sigmoid(-zp) / len(p), hp)
         for i, w in enumerate(weights):
             g = good[i] + up[i] + down[i] if bad >= 0 else -(up[i] + down[i])
@@ -137,18 +163,17 @@ def _measured(rows: DataFrame) -> np.ndarray:
 def trained(documents: DataFrame, labels: DataFrame, positives: int = POSITIVES, unlabelled: int = UNLABELLED) -> QualityModel:
     """Fit on up to ``positives`` documents of quality 1 and about ``unlabelled`` of any, both picked by a hash of the id.
 
-    Only features travel to the driver.  The class prior is the share of good
-    rows among all labelled ones; without labels it is a half.
+    Only features travel to the driver.  Labels of bad documents are not used.
+    Repeated rows count each, missing texts are left out, and other columns of
+    both tables are ignored.
     """
-    judged = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").select("doc_id", "quality")
-    prior = judged.agg(F.avg("quality")).first()[0]
     # At most ``positives`` ids, so the side that is broadcast is bounded.
-    trusted = judged.where("quality = 1").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(positives)
+    trusted = labels.where("doc_id IS NOT NULL AND quality = 1").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(positives)
     present = documents.where("text IS NOT NULL").select("doc_id", "text")
     share = min(1.0, unlabelled / max(1, documents.count()))
     some = present.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 30)) < int(share * (1 << 30)))
-    good = _measured(present.join(F.broadcast(trusted), "doc_id", "left_semi"))
-    return fit(good, _measured(some), 0.5 if prior is None else min(0.99, max(0.01, prior)))
+    good, any_quality = _measured(present.join(F.broadcast(trusted), "doc_id", "left_semi")), _measured(some)
+    return fit(good, any_quality, good_share(good, any_quality))
 
 
 def quality(model: QualityModel):

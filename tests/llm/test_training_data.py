@@ -307,6 +307,29 @@ def test_quality_is_learned_without_bad_examples():
     assert np.isfinite(model.scores(quality_model.features(["", " ", "x" * 5000]))).all()
 
 
+@pytest.mark.parametrize("bad_labels", [True, False])
+def test_quality_of_documents_that_were_not_learned_from(spark, bad_labels):
+    random = np.random.default_rng(7)
+    texts = [sentence(random, "en", random.integers(40, 90)) for _ in range(900)]
+    junk = np.arange(900) % 3 == 0
+    texts = [" ".join(w + "###" for w in t.split()) if bad else t for t, bad in zip(texts, junk)] + [None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    labels = [(i, int(not bad)) for i, bad in enumerate(junk.tolist()) if i % 5 and (bad_labels or not bad)]
+    model = quality_model.trained(docs.where("doc_id % 5 != 0"), spark.createDataFrame([*labels, (None, 1)], "doc_id int, quality int"))
+    assert abs(model.prior - 2 / 3) < 0.1
+    scores = {r.doc_id: r.s for r in docs.select("doc_id", quality_model.quality(model)("text").alias("s")).collect()}
+    held_out = range(0, 900, 5)
+    assert np.mean([(scores[i] < 0.3) == junk[i] for i in held_out]) > 0.95
+    assert scores[900] == scores[901] and 0 <= scores[900] <= 1
+
+
+def test_quality_without_rows_or_labels(spark):
+    docs = spark.createDataFrame([], "doc_id int, text string")
+    model = quality_model.trained(docs, spark.createDataFrame([], "doc_id int, quality int"))
+    assert docs.select(quality_model.quality(model)("text")).collect() == []
+    assert model.scores(quality_model.features(["any"])).tolist() == [quality_model.UNKNOWN_SHARE]
+
+
 def test_personal_data_patterns():
     # Addresses and numbers made up for the test.
     text = "a.b@c.de, x@y @z.w 1.2.3.4 1.2.3.400, 4111 1111 1111 1111, 4111111111111112, +49 (30) 123-4567 +1 2"
