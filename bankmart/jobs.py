@@ -14,7 +14,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankmart.plans import activity, approx, changes, clusters, cube, history, insights, movements, positions, quality, reports
+from bankmart.plans import (activity, approx, changes, clustered, clusters, cube, forecast, history, insights, movements, positions, quality,
+                            reports)
 from bankmart.plans.gold import Gold
 from bankmart.session import new_workspace
 from bankmart.sources.records import RECORD_TABLES, read_feed, read_table
@@ -343,6 +344,25 @@ def dashboard_cube(spark: SparkSession, root: str) -> DataFrame:
     return _stored(spark, cube.dashboard_cube(gold_of(spark, root)), "cube")
 
 
+def transactions_with_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every transaction with its customer's attributes as they stood on its day."""
+    gold = gold_of(spark, root)
+    versions = history.customer_history(history.customer_tracked_records(gold.feed))
+    return movements.transactions_with_history(gold.fact_transactions, versions)
+
+
+def loan_repayment_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Interest and principal that the loan book will bring in per month, at-risk loans apart."""
+    return forecast.loan_repayment_forecast(read_feed(spark, root))
+
+
+def clustered_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Store the transaction fact by date and customer, and list the range of values in each of its parts."""
+    folder = new_workspace(spark, "clustered-transactions")
+    clustered.store_clustered(fact_transactions(spark, root), folder)
+    return clustered.part_ranges(spark, folder)
+
+
 def unusual_transactions(spark: SparkSession, root: str) -> DataFrame:
     return movements.unusual_transactions(gold_of(spark, root))
 

@@ -54,3 +54,24 @@ def unusual_transactions(gold: Gold, lookback: int = 365, min_history: int = 3,
             .withColumn("usual_amount", F.col("total") / F.col("history"))
             .where(F.col("amount") > factor * F.col("usual_amount"))
             .select("transaction_id", "customer_id", "transaction_date", "amount", "history", "usual_amount"))
+
+
+def transactions_with_history(transactions: DataFrame, history: DataFrame) -> DataFrame:
+    """Every transaction with the version of its customer that was valid at the end of its day.
+
+    Transactions older than all versions take the first, and ``before_history``
+    says so.  Versions are looked up once per customer and day, and the final
+    join has the day in its key, so a busy customer is spread over its days.
+    """
+    at = F.struct("version", "risk_rating", "customer_segment", "credit_score", "kyc_status")
+    begun = history.groupBy("customer_id", F.to_date("valid_from").alias("day")).agg(F.max_by(at, "version").alias("begun"))
+    days = transactions.select("customer_id", F.col("transaction_date").alias("day")).dropna().distinct()
+    until = Window.partitionBy("customer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first = history.where("version = 1").select("customer_id", at.alias("first"))
+    valid = (days.join(begun, ["customer_id", "day"], "full").withColumn("valid", F.last("begun", ignorenulls=True).over(until))
+             .join(first, "customer_id").select(
+                 "customer_id", F.col("day").alias("transaction_date"), F.coalesce("valid", "first").alias("held"),
+                 F.col("valid").isNull().alias("before_history")))
+    return transactions.join(valid, ["customer_id", "transaction_date"], "left").select(
+        "transaction_id", "customer_id", "transaction_date", "amount", "held.version", "before_history",
+        "held.risk_rating", "held.customer_segment", "held.credit_score", "held.kyc_status")

@@ -44,3 +44,26 @@ usual AS (
 )
 SELECT * FROM usual WHERE history >= 3 AND amount > 10 * usual_amount
 """)
+
+TRANSACTIONS_WITH_HISTORY_SQL = with_gold("""
+, known AS (
+  SELECT customer_id, src_ts, src_file, rec_id,
+         {'credit_score': credit_score, 'risk_rating': risk_rating, 'customer_segment': customer_segment,
+          'customer_tier': customer_tier, 'branch_id': primary_branch.branch_id, 'kyc_status': compliance.kyc_status} AS held
+  FROM cr WHERE customer_id IS NOT NULL
+),
+marked AS (
+  SELECT *, row_number() OVER w = 1 OR held IS DISTINCT FROM lag(held) OVER w AS fresh
+  FROM known WINDOW w AS (PARTITION BY customer_id ORDER BY src_ts, src_file, rec_id)
+),
+versions AS (
+  SELECT customer_id, held, CAST(src_ts AS DATE) AS since,
+         row_number() OVER (PARTITION BY customer_id ORDER BY src_ts, src_file, rec_id) AS version
+  FROM marked WHERE fresh
+)
+SELECT transaction_id, t.customer_id, transaction_date, amount, version, since > transaction_date AS before_history,
+       held.risk_rating, held.customer_segment, held.credit_score, held.kyc_status
+FROM fact_transactions t
+LEFT JOIN versions v ON v.customer_id = t.customer_id AND (since <= transaction_date OR (version = 1 AND transaction_date IS NOT NULL))
+QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY version DESC) = 1
+""")

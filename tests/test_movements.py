@@ -4,6 +4,7 @@ import pytest
 
 from bankmart import jobs
 from bankmart.plans import movements_sql as q
+from bankmart.plans.forecast_sql import LOAN_REPAYMENT_FORECAST_SQL
 from bankmart.plans.positions_sql import MONTH_END_POSITION_SQL
 from compare import assert_same, duck
 
@@ -12,6 +13,8 @@ CASES = [
     ("unusual_transactions", q.UNUSUAL_TRANSACTIONS_SQL),
     ("customer_history_as_of", q.CUSTOMER_HISTORY_AS_OF_SQL),
     ("month_end_position", MONTH_END_POSITION_SQL),
+    ("transactions_with_history", q.TRANSACTIONS_WITH_HISTORY_SQL),
+    ("loan_repayment_forecast", LOAN_REPAYMENT_FORECAST_SQL),
 ]
 
 
