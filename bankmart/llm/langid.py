@@ -23,6 +23,8 @@ from bankmart.llm.chars import LETTER, classes, groups, laid
 UNKNOWN = "und"
 #: Trigrams are counted in so many cells, which bounds what the driver reads for each language.
 CELLS = 1 << 16
+#: The most frequent labels are learned, up to so many, so that a label column full of other things can't fill a machine.
+LANGUAGES = 200
 #: Characters of a stretch, which is taken to be in one language.
 STRETCH = 40
 ROUNDS = 12
@@ -97,9 +99,15 @@ class LanguageModel:
             allowed[np.arange(len(texts)), np.where(allowed, share, np.inf).argmin(axis=1)] = False
 
 
-def trained(labelled: DataFrame) -> LanguageModel:
-    """Learn from all rows with a ``text`` and a ``lang``; the driver reads at most ``CELLS`` counts per language."""
+def trained(labelled: DataFrame, languages: int = LANGUAGES) -> LanguageModel:
+    """Learn from all rows with a ``text`` and one of the ``languages`` most frequent values of ``lang``.
+
+    The driver reads at most ``CELLS`` counts per language.  Repeated rows count
+    each, and other columns are ignored.
+    """
     rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text")
+    common = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages)
+    rows = rows.join(F.broadcast(common), "lang", "left_semi")
     found = (rows.mapInArrow(_counted, "lang string, cell bigint, n bigint").groupBy("lang", "cell").agg(F.sum("n").alias("n"))
              .toArrow())
     names = found["lang"].to_pylist()

@@ -307,6 +307,26 @@ def test_quality_is_learned_without_bad_examples():
     assert np.isfinite(model.scores(quality_model.features(["", " ", "x" * 5000]))).all()
 
 
+def test_only_frequent_labels_are_learned(spark):
+    random = np.random.default_rng(8)
+    rows = [(sentence(random, lang, 60), lang) for _ in range(5) for lang in ("en", "de")]
+    rows += [(sentence(random, "en", 5), f"made-up label {i}") for i in range(50)] + [(None, "fr")] * 9
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    assert langid.trained(docs, languages=2).languages == ("de", "en")
+    assert len(langid.trained(docs).languages) == 52
+
+
+def test_languages_of_documents_that_were_not_learned_from(spark, scratch):
+    random = np.random.default_rng(9)
+    langs = ["en", "de"] * 60
+    rows = [(i, sentence(random, lang, 60), lang) for i, lang in enumerate(langs)]
+    rows = [(i, text, "de" if zlib.crc32(str(i).encode()) % 5 == 0 else lang) for i, text, lang in rows]  # wrong labels, never learned
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{scratch}/documents.parquet")
+    found = queries.document_languages(spark, scratch).collect()
+    assert {r.doc_id: r.held_out for r in found} == {i: zlib.crc32(str(i).encode()) % 5 == 0 for i in range(120)}
+    assert {r.doc_id: r.lang_pred for r in found} == dict(enumerate(langs))
+
+
 @pytest.mark.parametrize("bad_labels", [True, False])
 def test_quality_of_documents_that_were_not_learned_from(spark, bad_labels):
     random = np.random.default_rng(7)
