@@ -3,10 +3,11 @@
 Links are never enumerated as all pairs inside a group.  Each shared value
 becomes a star: every holder is linked to the smallest customer id holding
 that value (a partial aggregate, so a value shared by a third of all
-customers stays cheap).  Connected components are then found by min-label
-propagation with pointer jumping, each round checkpointed into the shared
-folder so the lineage stays one round deep.  Rounds continue until no label
-changes, which takes about log(diameter) rounds.
+customers stays cheap).  Connected components are then found by turning each
+component into a star around its smallest node: every round links nodes to the
+smallest one in their neighbourhood, so even a long chain of links takes few
+rounds.  Each round is checkpointed into the shared folder, and the links never
+outnumber those of the start.
 """
 
 from __future__ import annotations
@@ -35,23 +36,25 @@ def identity_edges(customers: DataFrame, columns: tuple[str, ...] = IDENTITY_COL
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """(node, label) where label is the smallest node of the node's component."""
-    edges = cut_lineage(edges)  # every round reads them
-    labels = cut_lineage(edges.select(F.col("src").alias("node")).distinct()
-                         .withColumn("label", F.col("node")))
+    """(node, label) where label is the smallest node of the node's component; edges come in both directions."""
+    links = cut_lineage(edges.where("src > dst").distinct())  # each from a node to a smaller one
     while True:
-        neighbour_min = (edges.join(labels.withColumnRenamed("node", "dst").withColumnRenamed("label", "l"), "dst")
-                         .groupBy(F.col("src").alias("node")).agg(F.min("l").alias("nl")))
-        stepped = (labels.join(neighbour_min, "node", "left")
-                   .select("node", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        jumped = (stepped.join(stepped.select(F.col("node").alias("label"), F.col("label").alias("ll")), "label", "left")
-                  .select("node", F.least("label", F.coalesce("ll", "label")).alias("label")))
-        jumped = cut_lineage(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels
+        smallest = links.groupBy("src").agg(F.min("dst").alias("low"))
+        # Greater neighbours of a node move to its smallest neighbour ...
+        moved = (links.join(smallest.withColumnRenamed("src", "dst"), "dst", "left")
+                 .select("src", F.coalesce("low", "dst").alias("dst")).distinct())
+        # ... then a node and its smaller neighbours all link to the smallest of them.
+        smallest = moved.groupBy("src").agg(F.min("dst").alias("low"))
+        gathered = moved.join(smallest, "src").where("dst > low").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+        links = cut_lineage(gathered.unionByName(smallest.withColumnRenamed("low", "dst")).distinct())
+        nodes = links.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
+        chained = links.join(nodes.select(F.col("src").alias("dst")), "dst", "left_semi").select("dst")
+        if chained.unionByName(nodes.where("n > 1").select(F.col("src").alias("dst"))).isEmpty():
+            break
+    labels = links.select(F.col("src").alias("node"), F.col("dst").alias("label"))
+    # Every other node is the smallest of its component.
+    rest = edges.select(F.col("src").alias("node")).distinct().join(labels, "node", "left_anti")
+    return labels.unionByName(rest.select("node", F.col("node").alias("label")))
 
 
 def shared_identity_clusters(gold: Gold) -> DataFrame:

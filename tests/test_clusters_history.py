@@ -4,6 +4,8 @@ import datetime as dt
 import random
 
 
+from bankmart.operators.lineage import cut_lineage
+from bankmart.plans import clusters
 from bankmart.plans.clusters import connected_components, identity_edges
 from bankmart.plans.history import customer_history, merge_customer_history
 
@@ -51,6 +53,18 @@ def test_clusters_match_union_find(spark):
     assert labels == expected
 
 
+def test_a_long_chain_of_links_takes_few_rounds(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(clusters, "cut_lineage", lambda df: rounds.append(1) or cut_lineage(df))
+    nodes = list(range(300))
+    random.Random(3).shuffle(nodes)
+    pairs = list(zip(nodes, nodes[1:])) + [(1000, 1001)]
+    edges = spark.createDataFrame(pairs + [(b, a) for a, b in pairs], "src long, dst long")
+    labels = {r.node: r.label for r in connected_components(edges).collect()}
+    assert labels == {**dict.fromkeys(nodes, 0), 1000: 1000, 1001: 1000}
+    assert len(rounds) <= 12
+
+
 def _records(spark, rows):
     return spark.createDataFrame(rows, "customer_id string, src_ts timestamp_ntz, src_file string, rec_id long, "
                                        "credit_score long, risk_rating string, customer_segment string, "
