@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bankmart.llm.batches import small_batches
 from bankmart.llm.bpe import encoder
+from bankmart.operators.batches import small_batches
 from bankmart.session import new_workspace
 
 #: Slices in which pieces of one length are numbered, so that a very common length is many tasks' work.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankmart.llm import langid, packing, pii, quality_rules, simhash
-from bankmart.llm.batches import small_batches
+from bankmart.operators.batches import small_batches
 from bankmart.session import new_workspace
 
 

@@ -4,11 +4,13 @@ import calendar
 import datetime as dt
 import os
 
+import pandas as pd
 import pytest
 
 from bankmart import landing
+from bankmart.sources import bronze
 from bankmart.sources.bronze import BronzeStore
-from bankmart.sources.documents import LENIENT
+from bankmart.sources.documents import LENIENT, split_documents
 
 # Made-up deliveries: invented bank, customers and values.
 GOOD = b'{"bank": "Test Bank", "customers": [{"customer_id": "C1", "age": 41.5, "accounts": [{"account_id": "A1"}]}]}'
@@ -146,3 +148,21 @@ def test_rows_of_the_flat_table(spark, tmp_path):
     rows = landing.silver_wide_weights(spark, stage, str(tmp_path / "work")).collect()
     assert {tuple(r) for r in rows} == {
         ("b.json", 0, 0, "C1", 5, 2, 0, 3, 30), ("b.json", 0, 1, None, 0, 0, 0, 0, 1), ("c.json", 0, None, None, 0, 0, 0, 0, 1)}
+
+
+def test_workers_split_few_files_at_a_time(spark, tmp_path, monkeypatch):
+    stage = make_stage(str(tmp_path / "stage"), {f"in/{i:02d}.json": (GOOD, dt.datetime(2024, 1, 1)) for i in range(20)})
+    held = []
+
+    def sizes(batches):
+        yield from (pd.DataFrame({"n": [len(batch)]}) for batch in batches)
+
+    def split(files, fmt):
+        held.extend(r.n for r in files.coalesce(1).select("path").mapInPandas(sizes, "n long").collect())
+        return split_documents(files, fmt)
+
+    monkeypatch.setattr(bronze, "split_documents", split)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert landing.ingest_bronze(spark, stage, str(tmp_path / "work")).count() == 20
+    assert sum(held) == 20 and max(held) <= bronze.FILES_TOGETHER
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
