@@ -3,6 +3,8 @@
 import pytest
 
 from bankmart import jobs
+from bankmart.plans.gold import candidates
+from bankmart.plans.silver import build_silver, feed_from_silver
 
 REPORTS = [
     "kpi_summary", "kpi_summary_wide", "segment_stats", "risk_distribution", "loan_portfolio", "loan_portfolio_wide",
@@ -27,3 +29,11 @@ def test_summary_scans_only_the_columns_it_needs(spark, sf):
                       ("ReadSchema" in line and "src_file" in line)]
     assert customer_scans
     assert not any("digital_profile" in line or "address" in line for line in customer_scans)
+
+
+@pytest.mark.parametrize("table", ["products", "accounts", "transactions", "loans", "cards"])
+def test_stored_rows_are_not_collected_to_join_their_parents(spark, table):
+    bronze = spark.sql("""SELECT 'a.json' AS _stg_file_name, 0L AS _doc_pos, TIMESTAMP_NTZ '2024-01-01' AS index_record_ts,
+        TIMESTAMP_NTZ '2024-01-01' AS _copy_data_ts, '1.0' AS json_version, parse_json('{"customers": [{}]}') AS json_data FROM range(1)""")
+    plan = candidates(feed_from_silver(build_silver(bronze)), table)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
