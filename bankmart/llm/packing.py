@@ -120,19 +120,20 @@ def token_pieces(path: str, window: int, end: int):
     return pieces
 
 
-def packed(documents: DataFrame, path: str, window: int = 1024, end: int = 0) -> DataFrame:
+def packed(documents: DataFrame, path: str, window: int = 1024, end: int = 0, together: int = 1000) -> DataFrame:
     """One row per piece: its document, place in it and tokens, and its sequence and offset there.
 
     The ``ids`` of the pieces of one sequence, in the order of their offsets,
     are the tokens of that sequence.  Every document is followed by the token
     ``end``; a missing or empty text is that token alone.  Repeated rows are
     packed as often as they occur.  Other columns are ignored, and no documents
-    give no rows.
+    give no rows.  A Python worker holds ``together`` documents and their tokens
+    at a time.
     """
     spark = documents.sparkSession
     # Stored by column: counting the lengths does not read the tokens.
     folder = new_workspace(spark, "pieces")
-    with small_batches(spark):
+    with small_batches(spark, together):
         (documents.select("doc_id", token_pieces(path, window, end)("text").alias("t"))
          .select("doc_id", "t.doc_tokens", F.inline("t.pieces"))
          .withColumn("slice", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(SLICES)).cast("int"))

@@ -51,7 +51,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lay the documents out in training sequences; a missing or empty text is its end token, repeated rows are packed each."""
-    return packing.packed(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    # Fewer documents at a time than by default: the workers still hold memory from the stages before.
+    return packing.packed(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), together=200)
 
 
 STAGES = [
