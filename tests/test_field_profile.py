@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from bankmart.plans.fields import field_profile
+from bankmart.plans.fields import field_profile, field_values
 
 # Made-up documents with fields that no table knows, mixed kinds and unusual keys.
 DOCUMENTS = [
@@ -40,3 +40,9 @@ def test_profile_equals_a_walk_over_the_documents(spark, levels):
     assert profile.columns == ["path", "kind", "occurrences", "documents"]
     assert {(r.path, r.kind): (r.occurrences, r.documents) for r in profile.collect()} == {k: (n, held[k]) for k, n in found.items()}
     assert ("customers[].loyalty.tier.since", "number") in found
+
+
+def test_deep_values_do_not_become_rows_level_by_level(spark):
+    documents = spark.range(1).selectExpr("id", "parse_json('{\"a\": {\"b\": {\"c\": {\"d\": {\"e\": 1}}}}}') AS json_data")
+    plan = field_values(documents, 20)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Generate inline") <= 4
